@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.operators import cleaning, decks as D, media as M, notes as N, quality as Q
+from cardmill.operators import speech as S, translation as TR
 from cardmill.sources.tables import Corpus
 
 
@@ -163,3 +164,128 @@ def corpus_validation_summary(spark: SparkSession, root: str) -> DataFrame:
     d = _decks(c)
     verdicts = Q.validate_decks(d, _findings(c, d))
     return Q.corpus_validation_summary(d, verdicts, c["note_rows"], c["media_files"])
+
+
+# --- speech ----------------------------------------------------------------------------
+
+def voice_rotation(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return S.voice_rotation(_decks(c), c["note_rows"])
+
+
+def audio_name(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return S.audio_name(_decks(c), c["note_rows"])
+
+
+def plan_speech(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return S.plan_speech(_decks(c), c["note_rows"])
+
+
+def note_limit(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    c = Corpus(spark, root)
+    return N.note_limit(_decks(c), c["note_rows"], n)
+
+
+def dialogue_split(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return S.dialogue_split(S.plan_rows(_decks(c), c["note_rows"])).drop("filename")
+
+
+def resume_speech(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return S.resume_speech(S.plan_rows(_decks(c), c["note_rows"]), c["media_files"])
+
+
+def first_request(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return S.first_request(S.plan_rows(_decks(c), c["note_rows"]), c["media_files"])
+
+
+def tts_counts(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    d = _decks(c)
+    return S.tts_counts(d, S.plan_rows(d, c["note_rows"]), c["media_files"])
+
+
+def voice_match(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return S.voice_match(_decks(c), c["voices"])
+
+
+# --- translation -------------------------------------------------------------------------
+
+def _texts(c: Corpus, all_ok_only: bool = True) -> DataFrame:
+    return TR.translation_text(_decks(c), c["note_rows"], c["translation_mappings"], all_ok_only)
+
+
+def _stored_answers(c: Corpus) -> DataFrame:
+    return TR.store_translation_answers(c["translation_answers"])
+
+
+def ensure_columns(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return TR.ensure_columns(_decks(c), c["translation_mappings"])
+
+
+def translation_text(spark: SparkSession, root: str) -> DataFrame:
+    return _texts(Corpus(spark, root), all_ok_only=False).select(
+        "dataset", "mapping_idx", "row_idx", "clean"
+    )
+
+
+def translation_units(spark: SparkSession, root: str) -> DataFrame:
+    return TR.translation_units(_texts(Corpus(spark, root), all_ok_only=False))
+
+
+def store_translation_answers(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_answers(Corpus(spark, root))
+
+
+def translation_flags(spark: SparkSession, root: str) -> DataFrame:
+    return TR.translation_flags(_stored_answers(Corpus(spark, root)))
+
+
+def translation_reassemble(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    units = TR.translation_units(_texts(c, all_ok_only=False))
+    return TR.translation_reassemble(units, _stored_answers(c))
+
+
+def _reassembled(c: Corpus, texts: DataFrame) -> DataFrame:
+    return TR.translation_reassemble(TR.translation_units(texts), _stored_answers(c))
+
+
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    texts = _texts(c)
+    return TR.review_queue(texts, _reassembled(c, texts))
+
+
+def translation_counts(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    texts = _texts(c)
+    return TR.translation_counts(texts, _reassembled(c, texts))
+
+
+def translate_decks(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return TR.translate_decks(_decks(c), c["note_rows"], c["translation_mappings"], _stored_answers(c))
+
+
+def review_translations(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    texts = _texts(c)
+    queue = TR.review_queue(texts, _reassembled(c, texts))
+    return TR.review_translations(queue, c["review_decisions"])
+
+
+def translation_request_plan(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return TR.translation_request_plan(TR.translation_units(_texts(c)), _stored_answers(c))
+
+
+def approx_request_volume(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return TR.approx_request_volume(TR.translation_units(_texts(c, all_ok_only=False)))

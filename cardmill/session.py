@@ -53,3 +53,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by checkpointing it into the session's checkpoint folder.
+
+    Iterative jobs call this between rounds so that each round's plan stays
+    small and a lost executor recomputes from the last checkpoint, not from
+    the scan.  Where the session names no ``spark.checkpoint.dir`` (a local
+    test run), a fresh folder is created for this run.
+    """
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        import tempfile
+
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cardmill-ckpt-"))
+    elif spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
