@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.operators import cleaning, decks as D, media as M, notes as N, quality as Q
-from cardmill.operators import speech as S, translation as TR
+from cardmill.operators import archives as A, speech as S, translation as TR, verbs as V
 from cardmill.sources.tables import Corpus
 
 
@@ -289,3 +289,110 @@ def translation_request_plan(spark: SparkSession, root: str) -> DataFrame:
 def approx_request_volume(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     return TR.approx_request_volume(TR.translation_units(_texts(c, all_ok_only=False)))
+
+
+# --- verbs ---------------------------------------------------------------------------
+
+def _candidates(c: Corpus) -> DataFrame:
+    return V.verb_candidates(_decks(c), c["note_rows"])
+
+
+def _formatted(c: Corpus) -> DataFrame:
+    return V.format_verbs(_candidates(c), V.store_conjugations(c["conjugation_answers"]))
+
+
+def verb_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return _candidates(Corpus(spark, root))
+
+
+def infinitive(spark: SparkSession, root: str) -> DataFrame:
+    return V.infinitives(_candidates(Corpus(spark, root)))
+
+
+def store_conjugations(spark: SparkSession, root: str) -> DataFrame:
+    return V.store_conjugations(Corpus(spark, root)["conjugation_answers"])
+
+
+def format_verbs(spark: SparkSession, root: str) -> DataFrame:
+    return _formatted(Corpus(spark, root)).select(
+        "dataset", "row_idx", "infinitive", "new_word", "fetched"
+    )
+
+
+def separable_past(spark: SparkSession, root: str) -> DataFrame:
+    return V.separable_past(_formatted(Corpus(spark, root)))
+
+
+def regular_verb(spark: SparkSession, root: str) -> DataFrame:
+    return V.regular_verb(_formatted(Corpus(spark, root)))
+
+
+def verb_display(spark: SparkSession, root: str) -> DataFrame:
+    return V.verb_display(_formatted(Corpus(spark, root)))
+
+
+def verb_counts(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    cand = _candidates(c)
+    formatted = V.format_verbs(cand, V.store_conjugations(c["conjugation_answers"]))
+    return V.verb_counts(_decks(c), c["note_rows"], cand, formatted)
+
+
+def conjugation_request_plan(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return V.conjugation_request_plan(
+        _candidates(c), V.store_conjugations(c["conjugation_answers"]), c["conjugation_answers"]
+    )
+
+
+# --- archives ---------------------------------------------------------------------------
+
+def primary_deck(spark: SparkSession, root: str) -> DataFrame:
+    return A.primary_deck(Corpus(spark, root)["archive_collections"])
+
+
+def primary_notetype(spark: SparkSession, root: str) -> DataFrame:
+    return A.primary_notetype(Corpus(spark, root)["archive_collections"])
+
+
+def note_field_split(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.note_field_split(c["archive_collections"], c["archive_notes"])
+
+
+def note_meta(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.note_meta(c["archive_collections"], c["archive_notes"])
+
+
+def card_meta(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.card_meta(c["archive_collections"], c["archive_cards"])
+
+
+def archive_media_extract(spark: SparkSession, root: str) -> DataFrame:
+    return A.archive_media_extract(Corpus(spark, root)["archive_collections"])
+
+
+def deck_config_derive(spark: SparkSession, root: str) -> DataFrame:
+    return A.deck_config_derive(Corpus(spark, root)["archive_collections"])
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.ingest_summary(c["archive_collections"], c["archive_notes"], c["archive_cards"])
+
+
+def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.ingest_archives(c["archive_collections"], c["archive_notes"])
+
+
+def merge_archive_exports(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.merge_archive_exports(c["archive_collections"], c["archive_notes"])
+
+
+def normalize_names(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.normalize_names(c["archive_collections"], _decks(c))
