@@ -100,14 +100,8 @@ def _plan_target(acc: Column, item: Column, engine: Column, voice: Column) -> Co
     ).cast(ACC_TYPE)
 
 
-def plan_rows(decks: DataFrame, note_rows: DataFrame, limit: int | None = None) -> DataFrame:
-    """Plan rows with the old cell and dialogue details kept for later steps."""
-    d = decks.filter(speech_ready(decks) & (F.col("n_targets") > 0))
-    r = records(decks, note_rows, ["voices", "engine", "targets"],
-                where=speech_ready(decks) & (F.col("n_targets") > 0))
-    if limit:
-        scope = note_limit(d, note_rows, limit).filter("in_scope").select("dataset", "row_idx")
-        r = r.join(scope, ["dataset", "row_idx"], "left_semi")
+def plan_records(r: DataFrame) -> DataFrame:
+    """Plan rows of records that carry ``header, cells, voices, engine, targets``."""
     items = F.transform("targets", lambda t, i: F.struct(i.alias("idx"), t.alias("t")))
     zero = F.struct(
         F.array().cast(OVERRIDE_TYPE).alias("overrides"),
@@ -115,8 +109,17 @@ def plan_rows(decks: DataFrame, note_rows: DataFrame, limit: int | None = None)
     ).cast(ACC_TYPE)
     voice = rotated_voice()
     folded = F.aggregate(items, zero, lambda acc, x: _plan_target(acc, x, F.col("engine"), voice))
-    planned = r.select("dataset", "row_idx", "voices", F.inline(folded["out"]))
-    return planned
+    return r.select("dataset", "row_idx", "voices", F.inline(folded["out"]))
+
+
+def plan_rows(decks: DataFrame, note_rows: DataFrame, limit: int | None = None) -> DataFrame:
+    """Plan rows with the old cell and dialogue details kept for later steps."""
+    ready = speech_ready(decks) & (F.col("n_targets") > 0)
+    r = records(decks, note_rows, ["voices", "engine", "targets"], where=ready)
+    if limit:
+        scope = note_limit(decks.filter(ready), note_rows, limit).filter("in_scope")
+        r = r.join(scope.select("dataset", "row_idx"), ["dataset", "row_idx"], "left_semi")
+    return plan_records(r)
 
 
 def plan_speech(decks: DataFrame, note_rows: DataFrame, limit: int | None = None) -> DataFrame:

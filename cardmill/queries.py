@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.operators import cleaning, decks as D, media as M, notes as N, quality as Q
-from cardmill.operators import archives as A, speech as S, translation as TR, verbs as V
+from cardmill.operators import archives as A, bundles as B, speech as S, translation as TR, verbs as V
+from cardmill.streaming import speech as speech_stream
 from cardmill.sources.tables import Corpus
 
 
@@ -396,3 +397,21 @@ def merge_archive_exports(spark: SparkSession, root: str) -> DataFrame:
 def normalize_names(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     return A.normalize_names(c["archive_collections"], _decks(c))
+
+
+# --- export and bundles ---------------------------------------------------------------------
+
+def export_notes_csv(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return B.export_notes_csv(_decks(c), c["note_rows"])
+
+
+def build_deck_bundles(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    d = _decks(c)
+    manifest = M.media_manifest(M.media_refs(d, c["note_rows"]), c["media_files"])
+    return B.build_summary(d, c["note_rows"], manifest, c["media_files"])
+
+
+def streaming_speech_pending(spark: SparkSession, root: str) -> DataFrame:
+    return speech_stream.streaming_speech_pending(spark, root)
