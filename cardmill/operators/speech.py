@@ -65,6 +65,11 @@ def audio_name(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
     )
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _plan_target(acc: Column, item: Column, engine: Column, voice: Column) -> Column:
     t = item["t"]
 
@@ -72,32 +77,46 @@ def _plan_target(acc: Column, item: Column, engine: Column, voice: Column) -> Co
         override = F.try_element_at(F.filter(acc["overrides"], lambda o: o["k"] == name), F.lit(-1))
         return F.when(override.isNotNull(), override["v"]).otherwise(cell(name))
 
-    source = lookup(t["source"])
-    old = lookup(t["field"])
-    bare = T.strip_sound_refs(source)
-    text = F.when(F.coalesce(t["strip_html"], F.lit(False)), T.speakable_text(bare)) \
-        .otherwise(T.clean_text(bare))
     female = F.coalesce(t["dialogue"]["female_marker"], F.lit(DEFAULT_FEMALE_MARKER))
     male = F.coalesce(t["dialogue"]["male_marker"], F.lit(DEFAULT_MALE_MARKER))
-    dialogue = (
-        F.coalesce(t["dialogue"]["enabled"], F.lit(False)) & text.contains(female) & text.contains(male)
-    )
-    filename = F.when(
-        text != "", T.audio_file_name(engine, t["prefix"], voice, text, dialogue=dialogue)
-    )
-    new_value = F.when(text == "", F.when(T.strip(old) != "", F.lit("")).otherwise(old)) \
-        .otherwise(T.wrap_sound_ref(filename))
-    planned = F.struct(
-        item["idx"].alias("target_idx"), t["field"].alias("field"), t["prefix"].alias("prefix"),
-        text.alias("text"), voice.alias("voice"), filename.alias("filename"),
-        new_value.alias("new_value"), old.alias("old_value"), dialogue.alias("dialogue"),
-        female.alias("female_marker"), male.alias("male_marker"),
-    )
-    return F.struct(
-        F.concat(acc["overrides"], F.array(F.struct(t["field"].alias("k"), new_value.alias("v"))))
-        .alias("overrides"),
-        F.concat(acc["out"], F.array(planned)).alias("out"),
-    ).cast(ACC_TYPE)
+
+    def with_text(so: Column) -> Column:
+        bare = T.strip_sound_refs(so["s"])
+        text = F.when(F.coalesce(t["strip_html"], F.lit(False)), T.speakable_text(bare)) \
+            .otherwise(T.clean_text(bare))
+        return let(F.struct(text.alias("x"), so["o"].alias("o")), with_name)
+
+    def with_name(tx: Column) -> Column:
+        text = tx["x"]
+        dialogue = (
+            F.coalesce(t["dialogue"]["enabled"], F.lit(False)) & text.contains(female) & text.contains(male)
+        )
+        filename = F.when(
+            text != "", T.audio_file_name(engine, t["prefix"], voice, text, dialogue=dialogue)
+        )
+        return let(F.struct(text.alias("x"), tx["o"].alias("o"), dialogue.alias("d"),
+                            filename.alias("f")), planned)
+
+    def planned(b: Column) -> Column:
+        old = b["o"]
+        new_value = F.when(b["x"] == "", F.when(T.strip(old) != "", F.lit("")).otherwise(old)) \
+            .otherwise(T.wrap_sound_ref(b["f"]))
+        return F.struct(
+            item["idx"].alias("target_idx"), t["field"].alias("field"), t["prefix"].alias("prefix"),
+            b["x"].alias("text"), voice.alias("voice"), b["f"].alias("filename"),
+            new_value.alias("new_value"), old.alias("old_value"), b["d"].alias("dialogue"),
+            female.alias("female_marker"), male.alias("male_marker"),
+        )
+
+    def step(p: Column) -> Column:
+        return F.struct(
+            F.concat(acc["overrides"], F.array(F.struct(p["field"].alias("k"), p["new_value"].alias("v"))))
+            .alias("overrides"),
+            F.concat(acc["out"], F.array(p)).alias("out"),
+        ).cast(ACC_TYPE)
+
+    source_old = F.struct(lookup(t["source"]).alias("s"), lookup(t["field"]).alias("o"))
+    return let(let(source_old, with_text), step)
 
 
 def plan_records(r: DataFrame) -> DataFrame:
