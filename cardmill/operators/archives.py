@@ -250,3 +250,24 @@ def normalize_names(collections: DataFrame, decks: DataFrame) -> DataFrame:
         T.language_of_locale(F.col("language_given")).alias("normalised"),
     )
     return columns.unionByName(bundles).unionByName(langs).distinct()
+
+
+NOTE_META_SQL = """
+SELECT DISTINCT n.archive, n.id AS anki_note_id, split_part(n.flds, chr(31), 1) AS field_note_id, n.guid, n.mod
+FROM archive_notes n JOIN archive_collections c USING (archive) WHERE c.db_member IS NOT NULL
+"""
+
+CARD_META_SQL = """
+SELECT DISTINCT k.archive, k.id AS card_id, k.nid AS anki_note_id, k.ord
+FROM archive_cards k JOIN archive_collections c USING (archive) WHERE c.db_member IS NOT NULL
+"""
+
+MERGED_ARCHIVE_NOTES_SQL = """
+WITH n AS (SELECT DISTINCT n.*, c.exported_at FROM archive_notes n LEFT JOIN archive_collections c USING (archive)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC NULLS LAST, archive DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS versions
+  FROM n
+)
+SELECT id, archive, guid, mid, mod, tags, flds, versions::BIGINT AS versions FROM r WHERE rn = 1
+"""

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.functions import sql as S
 from cardmill.functions.text import strip
 
 # Field layout used when a config has no "fields" list: name equals CSV column.
@@ -207,3 +208,21 @@ def speech_ready(decks: DataFrame) -> Column:
 
 def stripped_blank(c) -> Column:
     return strip(c) == ""
+
+
+REQUIRED_KEYS_SQL = f"""
+SELECT dataset, k AS missing_key
+FROM deck_sources, unnest({[*REQUIRED_KEYS]}) AS t(k)
+WHERE {S.CONFIG_OK} AND NOT list_contains(json_keys(config_json), k)
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH d AS (
+  SELECT dataset, {S.HEADER} AS header, list_append({S.FIELD_COLUMNS}, 'tags') AS expected
+  FROM deck_sources WHERE {S.CONFIG_OK} AND csv_columns IS NOT NULL
+)
+SELECT DISTINCT dataset, 'missing' AS kind, c AS column_name
+FROM d, unnest(expected) AS t(c) WHERE NOT list_contains(header, c)
+UNION ALL
+SELECT DISTINCT dataset, 'extra', c FROM d, unnest(header) AS t(c) WHERE NOT list_contains(expected, c)
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmill.functions import sql as S
 from cardmill.operators.notes import cell, configured_columns, records
 
 SOUND_REF_PATTERN = r"\[sound:([^\]]+)\]"
@@ -121,3 +122,42 @@ def prune_media(decks: DataFrame, refs: DataFrame, media_files: DataFrame) -> Da
     return kept_refs.unionByName(untouched).unionByName(unknown).select(
         "dataset", "filename", "size_bytes", "modified_at"
     )
+
+
+MEDIA_INVENTORY_SQL = """
+WITH m AS (
+  SELECT dataset, count(*) AS files, sum(size_bytes) AS bytes,
+         count(*) FILTER (WHERE starts_with(filename, '.') OR starts_with(filename, '_')) AS hidden
+  FROM media_files GROUP BY dataset
+), k AS (SELECT dataset FROM deck_sources UNION SELECT dataset FROM media_files)
+SELECT k.dataset, coalesce(files, 0)::BIGINT AS files, coalesce(bytes, 0)::BIGINT AS bytes,
+       coalesce(hidden, 0)::BIGINT AS hidden
+FROM k LEFT JOIN m USING (dataset)
+"""
+
+_REFS_CTE = f"""
+WITH d AS (
+  SELECT dataset, coalesce({S.HEADER}, []) AS header, list_distinct({S.FIELD_COLUMNS}) AS fields
+  FROM deck_sources WHERE {S.CONFIG_OK}
+), v AS (
+  SELECT n.dataset, {S.cell("f")} AS v
+  FROM ({S.NOTES}) n JOIN d USING (dataset), unnest(d.fields) AS t(f)
+), refs AS (
+  SELECT DISTINCT dataset, r AS filename, 'sound' AS kind
+  FROM v, unnest(regexp_extract_all(v, '\\[sound:([^\\]]+)\\]', 1)) AS t(r)
+  UNION
+  SELECT DISTINCT dataset, r, 'img' FROM v, unnest(regexp_extract_all(v, '<img src="([^"]+)"', 1)) AS t(r)
+)
+"""
+
+MEDIA_REFS_SQL = _REFS_CTE + "SELECT dataset, filename, kind FROM refs"
+
+MEDIA_MANIFEST_SQL = _REFS_CTE + """
+SELECT DISTINCT m.dataset, m.filename, m.size_bytes FROM media_files m
+WHERE EXISTS (SELECT 1 FROM refs r WHERE r.dataset = m.dataset AND r.filename = m.filename)
+"""
+
+ORPHAN_MEDIA_SQL = _REFS_CTE + """
+SELECT DISTINCT m.dataset, m.filename, m.size_bytes FROM media_files m JOIN d USING (dataset)
+WHERE NOT EXISTS (SELECT 1 FROM refs r WHERE r.dataset = m.dataset AND r.filename = m.filename)
+"""

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.functions import sql as S
 from cardmill.functions.text import strip
 
 CRLF_RE = "\r\n?"
@@ -204,3 +205,28 @@ def note_limit(decks: DataFrame, note_rows: DataFrame, n: int | None) -> DataFra
     return base.join(sizes, "dataset").select(
         "dataset", "row_idx", (F.col("row_idx") < F.col("_n") + F.lit(n)).alias("in_scope")
     )
+
+
+TAG_COUNTS_SQL = f"""
+WITH d AS (
+  SELECT dataset, {S.HEADER} AS header FROM deck_sources
+  WHERE csv_columns IS NOT NULL AND len(csv_columns) > 0
+), t AS (
+  SELECT n.dataset, {S.strip(S.cell("'tags'"))} AS tag FROM ({S.NOTES}) n JOIN d USING (dataset)
+)
+SELECT dataset, tag, count(*)::BIGINT AS notes FROM t WHERE tag <> '' GROUP BY dataset, tag
+"""
+
+KEY_CHECK_SQL = f"""
+WITH d AS (
+  SELECT dataset, {S.HEADER} AS header, ({S.FIELD_COLUMNS})[1] AS key_field FROM deck_sources
+  WHERE {S.CONFIG_OK} AND csv_columns IS NOT NULL AND len(csv_columns) > 0
+    AND len({S.FIELD_COLUMNS}) > 0
+), k AS (
+  SELECT n.dataset, {S.cell("d.key_field")} AS key FROM ({S.NOTES}) n JOIN d USING (dataset)
+)
+SELECT d.dataset, d.key_field, count(k.dataset)::BIGINT AS records,
+       (count(k.dataset) - count(DISTINCT k.key))::BIGINT AS duplicates,
+       count(*) FILTER (WHERE k.dataset IS NOT NULL AND {S.strip("k.key")} = '')::BIGINT AS empties
+FROM d LEFT JOIN k USING (dataset) GROUP BY d.dataset, d.key_field
+"""

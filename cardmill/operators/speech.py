@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmill.functions import sql as S
 from cardmill.functions import text as T
 from cardmill.operators.decks import (
     DEFAULT_FEMALE_MARKER, DEFAULT_MALE_MARKER, speech_ready, speech_targets,
@@ -267,3 +268,21 @@ def voice_match(decks: DataFrame, voices: DataFrame) -> DataFrame:
         "dataset", F.row_number().over(w).cast("int").alias("rank"), "short_name", "gender", "locale",
         F.count("*").over(Window.partitionBy("dataset")).alias("matches"),
     )
+
+
+VOICE_MATCH_SQL = f"""
+WITH d AS (
+  SELECT dataset,
+         CASE WHEN json_extract(config_json, '$.tts.language') IS NULL THEN 'de'
+              WHEN json_type(config_json, '$.tts.language') = 'VARCHAR'
+                THEN json_extract_string(config_json, '$.tts.language')
+              ELSE '' END AS language
+  FROM deck_sources WHERE {S.CONFIG_OK}
+), m AS (
+  SELECT d.dataset, v.short_name, v.gender, v.locale FROM d JOIN voices v
+    ON contains(lower(v.locale), lower(d.language))
+)
+SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY short_name)::INTEGER AS rank,
+       short_name, gender, locale, count(*) OVER (PARTITION BY dataset)::BIGINT AS matches
+FROM m
+"""

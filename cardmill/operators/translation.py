@@ -325,3 +325,18 @@ def approx_request_volume(units: DataFrame) -> DataFrame:
         "source_lang", "target_lang", "units",
         F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_units"),
     )
+
+
+STORED_TRANSLATION_ANSWERS_SQL = """
+WITH ranked AS (
+  SELECT source_lang, target_lang, text, error IS NULL AS ok, answered_at,
+         CASE WHEN error IS NULL THEN coalesce(translated, '') ELSE error END AS value,
+         row_number() OVER (PARTITION BY source_lang, target_lang, text
+                            ORDER BY error IS NULL DESC, answered_at DESC,
+                                     CASE WHEN error IS NULL THEN coalesce(translated, '') ELSE error END DESC) AS rn
+  FROM translation_answers
+)
+SELECT source_lang, target_lang, text, CASE WHEN ok THEN value END AS translated,
+       CASE WHEN NOT ok THEN value END AS error, ok, answered_at
+FROM ranked WHERE rn = 1
+"""
