@@ -36,7 +36,7 @@ def _rows(rows):
 def duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    root = os.path.join(data_dir, "sf0.01")
+    root = os.path.join(data_dir, os.environ.get("ORACLE_SF", "sf0.01"))
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con, root
