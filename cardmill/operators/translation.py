@@ -211,43 +211,69 @@ def _lookup(overrides: Column, name: Column) -> Column:
     return F.when(o.isNotNull(), o["v"]).otherwise(normalize_newlines(cell(name)))
 
 
+DEPTH_ITEM = MAPPING_TYPE[:-1] + ",depth:int>"
+
+
+def mapping_depths(maps: Column) -> Column:
+    """Each mapping with its round: 0, or one more than the latest earlier mapping it reads.
+
+    A mapping reads an earlier one when its source column, or its target
+    column (kept when the source is empty), is that mapping's target.
+    """
+    def add(acc: Column, m: Column) -> Column:
+        before = F.filter(acc, lambda a: (a["target"] == m["source"]) | (a["target"] == m["target"]))
+        depth = F.coalesce(F.array_max(F.transform(before, lambda a: a["depth"] + 1)), F.lit(0))
+        item = F.struct(*[m[f].alias(f) for f in [
+            "mapping_idx", "spec", "source", "target", "source_lang", "target_lang",
+            "strip_grammar", "well_formed"]], depth.alias("depth"))
+        return F.concat(acc, F.array(item)).cast(f"array<{DEPTH_ITEM}>")
+
+    return F.aggregate(maps, F.array().cast(f"array<{DEPTH_ITEM}>"), add)
+
+
 def translate_decks(decks: DataFrame, note_rows: DataFrame, mappings: DataFrame,
                     stored: DataFrame) -> DataFrame:
     """Apply each dataset's mappings in order; a later mapping reads earlier results.
 
-    Mappings are applied in rounds: round ``k`` handles the ``k``-th mapping
-    of every dataset at once, so the number of rounds is the largest number
-    of mappings of one dataset (a handful), not the number of datasets.
+    Mappings run in rounds by dependency depth: independent mappings of all
+    datasets run together in round 0, and only a mapping that reads another
+    mapping's output waits for a later round.  Without such chains the job is
+    a single pass; with them, each round's input is checkpointed so the plan
+    stays small.
     """
-    sets = mapping_sets(mappings).filter("all_ok")
-    rounds = sets.agg(F.max(F.size("maps"))).first()[0] or 0
-    d = decks.select("dataset", "header").join(sets.select("dataset", "maps"), "dataset")
+    sets = mapping_sets(mappings).filter("all_ok").select(
+        "dataset", mapping_depths(F.col("maps")).alias("maps")
+    )
+    rounds = (sets.agg(F.max(F.array_max(F.transform("maps", lambda m: m["depth"])))).first()[0] or 0) + 1
+    d = decks.select("dataset", "header").join(sets, "dataset")
     state = distinct_records(note_rows).join(d, "dataset").withColumn(
         "overrides", F.array().cast("array<struct<k:string,v:string>>")
     )
     if rounds > 1:
         stored = materialize(stored)
         state = materialize(state)
+    base = state
     results = None
     for k in range(rounds):
-        m = F.get("maps", k)
-        cur = state.filter(F.size("maps") > k).select(
-            "dataset", "row_idx", m.alias("m"),
-            _lookup(F.col("overrides"), m["source"]).alias("raw"),
-            _lookup(F.col("overrides"), m["target"]).alias("old"),
+        cur = state.select(
+            "dataset", "row_idx", "header", "cells", "overrides",
+            F.explode(F.filter("maps", lambda m: m["depth"] == k)).alias("m"),
+        ).select(
+            "dataset", "row_idx", "m",
+            _lookup(F.col("overrides"), F.col("m.source")).alias("raw"),
+            _lookup(F.col("overrides"), F.col("m.target")).alias("old"),
         ).withColumn(
             "clean", T.translation_text(F.col("raw"), F.coalesce(F.col("m.strip_grammar"), F.lit(False)))
-        )
+        ).withColumn("mapping_idx", F.col("m.mapping_idx"))
         units = cur.select(
-            "dataset", "row_idx",
+            "dataset", "row_idx", "mapping_idx",
             F.posexplode(units_of(F.col("raw"), F.col("clean"), F.col("m.strip_grammar")))
             .alias("pos", "unit"),
             F.col("m.source_lang").alias("source_lang"), F.col("m.target_lang").alias("target_lang"),
         )
-        joined = reassemble(units, stored, ["dataset", "row_idx"])
-        res = cur.join(joined, ["dataset", "row_idx"], "left").select(
-            "dataset", F.col("m.mapping_idx").alias("mapping_idx"), "row_idx",
-            F.col("m.target").alias("target_col"),
+        joined = reassemble(units, stored, ["dataset", "row_idx", "mapping_idx"])
+        res = cur.join(joined, ["dataset", "row_idx", "mapping_idx"], "left").select(
+            "dataset", "mapping_idx", "row_idx", F.col("m.target").alias("target_col"),
             F.when(F.col("clean") == "", F.col("old")).otherwise(F.col("translated")).alias("value"),
             F.when(F.col("clean") == "", F.lit(None).cast("string")).otherwise(F.col("flag")).alias("flag"),
         )
@@ -255,18 +281,17 @@ def translate_decks(decks: DataFrame, note_rows: DataFrame, mappings: DataFrame,
             res = materialize(res)
         results = res if results is None else results.unionByName(res)
         if k + 1 < rounds:
-            written = res.select("dataset", "row_idx", F.struct(
-                F.col("target_col").alias("k"), F.col("value").alias("v")).alias("_w"))
-            state = state.join(written, ["dataset", "row_idx"], "left").withColumn(
+            # Values written so far, in mapping order, rebuilt from the
+            # checkpointed results on top of the checkpointed base.
+            written = results.groupBy("dataset", "row_idx").agg(F.array_sort(F.collect_list(F.struct(
+                F.col("mapping_idx"), F.col("target_col").alias("k"), F.col("value").alias("v")
+            ))).alias("_w"))
+            state = base.join(written, ["dataset", "row_idx"], "left").withColumn(
                 "overrides",
-                F.when(F.col("_w").isNull(), F.col("overrides"))
-                .otherwise(F.concat("overrides", F.array("_w"))),
+                F.coalesce(
+                    F.transform("_w", lambda w: F.struct(w["k"].alias("k"), w["v"].alias("v"))),
+                    F.array().cast("array<struct<k:string,v:string>>")),
             ).drop("_w")
-            state = materialize(state)
-    if results is None:
-        return decks.sparkSession.createDataFrame(
-            [], "dataset string, mapping_idx int, row_idx bigint, target_col string, value string, flag string"
-        )
     return results
 
 
