@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.llm import bpe, chat, nearest, page_text, token_counts, token_files
+from cardmill.llm import bpe, chat, leaks, line_templates, near_copies, nearest, page_text, token_counts, token_files, toxicity
 from cardmill.llm.storage import new_folder
 
 
@@ -72,3 +72,27 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2(F.encode(loss, "UTF-8"), 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-copy group of every document, and whether it is the one to keep."""
+    return near_copies.near_copies(table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones outside a held-out fifth."""
+    docs, held_out = table(spark, root, "documents").select("doc_id", "text"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    examples = toxicity.learn(docs, table(spark, root, "labels").where(~held_out))
+    return toxicity.score(docs, examples).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that training documents contain."""
+    return leaks.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
