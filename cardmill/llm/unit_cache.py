@@ -23,7 +23,8 @@ class UnitCache:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        # sorted hashes of the units and where their values stand; arrays take a tenth of a dict's memory
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.starts, self.lengths, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def slots(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -34,8 +35,10 @@ class UnitCache:
         first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
         if len(self.known) > self.limit:
             self.clear()
-        get = self.known.get
-        slots = np.fromiter((get(k, -1) for k in keys.tolist()), np.int64, len(keys))
+        slots = np.full(len(keys), -1)
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
+            slots = np.where(self.known[at] == keys, self.places[at], -1)
         new = np.flatnonzero(slots < 0)
         if len(new):
             raw = data.tobytes()
@@ -43,7 +46,9 @@ class UnitCache:
             units = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
             flat, lengths = self.encode(units)
             slots[new] = np.arange(len(new)) + len(self.starts)
-            self.known.update(zip(keys[new].tolist(), slots[new].tolist(), strict=True))
+            order = np.argsort(keys[new])
+            spots = np.searchsorted(self.known, keys[new][order])
+            self.known, self.places = np.insert(self.known, spots, keys[new][order]), np.insert(self.places, spots, slots[new][order])
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.flat = np.concatenate([self.flat, flat])
