@@ -113,7 +113,7 @@ class LibraryEncoder:
         self.cache = UnitCache(self.encode_units)
 
     def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for k in range(0, len(units), 50_000) for e in self.library.encode_batch_fast(units[k : k + 50_000], add_special_tokens=False)]
+        ids = [e.ids for k in range(0, len(units), 5_000) for e in self.library.encode_batch_fast(units[k : k + 5_000], add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((i for row in ids for i in row), np.int32, int(lengths.sum())), lengths
 

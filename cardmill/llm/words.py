@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 #: Bytes hashed at a time; a longer word is hashed alone.
 WINDOW = 1 << 20
 #: Bytes of text handled at a time; a longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 3
 _VALUES = np.random.default_rng(20_240).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
