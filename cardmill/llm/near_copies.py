@@ -192,7 +192,8 @@ def near_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    texts = docs.withColumnRenamed("doc_id", "id").join(meetings.select("id").distinct(), "id").dropDuplicates(["id"])
+    # these ids grow with the corpus, so they are merged at every size and never broadcast
+    texts = docs.withColumnRenamed("doc_id", "id").join(meetings.select("id").distinct().hint("merge"), "id").dropDuplicates(["id"])
     links = together(meetings.join(texts.mapInArrow(full_sets, "id long, hashes binary"), "id")).mapInArrow(confirm, "a long, b long")
     groups = sets.join(components(links).withColumnRenamed("node", "id"), "id", "left").select(*same, F.coalesce("component", "id").alias("group"))
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
