@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from cardmill.llm.storage import stored
 
 LEAD, STRETCHES = 3, 4
+VARIABLE = r"\S*[0-9]\S*"
 
 
 def words_of(line: Column) -> Column:
-    """Words of a line, with ``<*>`` for those that hold a digit."""
-    return F.split(F.trim(F.regexp_replace(line, r"\S*[0-9]\S*", "<*>")), r"\s+")
+    """Words of a line, with ``<*>`` for those that hold a digit. A line that is mostly such
+    words, like a table's row, is taken as it stands."""
+    plain = F.split(F.trim(line), r"\s+")
+    mostly = 2 * F.char_length(F.regexp_replace(line, VARIABLE, "")) < F.char_length(line)
+    return F.when(~line.rlike("[0-9]") | mostly, plain).otherwise(F.split(F.trim(F.regexp_replace(line, VARIABLE, "<*>")), r"\s+"))
 
 
 def template_keys(words: Column, variable_from: int) -> Column:

@@ -23,6 +23,8 @@ from cardmill.llm.storage import stored
 from cardmill.llm.words import slices, span_hashes, text_bytes, word_spans
 
 BLOCK = 64
+#: Examples that a chosen term must be in.
+LEAST_EXAMPLES = 5
 #: Lengths of word beginnings in bytes; whole words are terms as well.
 BEGINNINGS = (4, 5, 6, 7)
 
@@ -136,7 +138,7 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = 4000, most_terms:
     spread = sum(1 / max(1, n) for n in (taken.get(0, 0), taken.get(1, 0)))
     differ = F.abs(toxic - clean) / F.sqrt(both * (1 - both) * spread + 1e-12)
     counted = sample.mapInArrow(by_label, "term long, clean long, toxic long").where("term != 0").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    telling = counted.where((F.greatest(toxic, clean) >= 3 * F.least(toxic, clean)) & (F.greatest(toxic, clean) >= least_share) & (differ >= certainty))
+    telling = counted.where((F.greatest(toxic, clean) >= 3 * F.least(toxic, clean)) & (F.greatest(toxic, clean) >= least_share) & (F.col("clean") + F.col("toxic") >= LEAST_EXAMPLES) & (differ >= certainty))
     chosen = Terms(np.array([r.term for r in telling.orderBy(differ.desc(), "term").limit(most_terms).collect()], np.int64).view(np.uint64))
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
