@@ -161,7 +161,7 @@ def separable_past(past, infinitive_, conjugation) -> Column:
     past = col_or_lit(past)
     inf = col_or_lit(infinitive_)
     words = split_words(strip(F.substring_index(col_or_lit(conjugation), ",", 1)))
-    particle = F.element_at(words, -1)
+    particle = F.try_element_at(words, F.lit(-1))
     moves = (
         (F.size(words) >= 2)
         & particle.isin(SEPARABLE_PARTICLES)
@@ -178,7 +178,7 @@ def separable_past(past, infinitive_, conjugation) -> Column:
 def regular_verb(fixed) -> Column:
     """True when the last word of the past form ends in ``te``."""
     words = split_words(strip(fixed))
-    return F.coalesce(F.element_at(words, -1).endswith("te"), F.lit(False))
+    return F.coalesce(F.try_element_at(words, F.lit(-1)).endswith("te"), F.lit(False))
 
 
 def verb_display(word, fixed, conjugation, infinitive_) -> Column:

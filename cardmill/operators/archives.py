@@ -129,6 +129,33 @@ def unsafe_media_names(extracted: DataFrame) -> DataFrame:
     return extracted.filter(unsafe).withColumn("error", F.lit("unsafe media name"))
 
 
+def unsafe_media_names(inbox: DataFrame) -> DataFrame:
+    """Media names in received archives that would leave the media folder.
+
+    A name is unsafe if it holds a path separator; ``members`` counts the
+    archive entries mapped to it.  Archives without a readable map are skipped.
+    """
+    names = inbox.where(F.json_object_keys("media_json").isNotNull()).select(
+        "archive", F.explode(F.map_values(F.from_json("media_json", MEDIA_TYPE))).alias("filename"))
+    absolute = F.col("filename").rlike(r"^([A-Za-z]:)?[/\\]")
+    return names.where(F.col("filename").rlike(r"[/\\]")).groupBy("archive", "filename").agg(
+        F.count("*").alias("members")).select(
+        "archive", "filename", F.when(absolute, "absolute").otherwise("separator").alias("reason"), "members")
+
+
+def id_collisions(decks: DataFrame, derived: DataFrame) -> DataFrame:
+    """Deck ids and note type ids that two or more configs carry.
+
+    ``decks`` are parsed dataset configs, ``derived`` those of exported archives.
+    """
+    configs = decks.where("config_ok").select(F.col("dataset").alias("name"), "deck_id", "notetype_id").union(
+        derived.select("archive", "deck_id", "notetype_id"))
+    ids = configs.select("name", F.stack(
+        F.lit(2), F.lit("deck"), F.col("deck_id"), F.lit("notetype"), F.col("notetype_id")).alias("kind", "id"))
+    return ids.where("id is not null").groupBy("kind", "id").agg(
+        F.count("*").alias("decks"), F.array_sort(F.collect_list("name")).alias("names")).where("decks > 1")
+
+
 def deck_config_derive(collections: DataFrame, tools_repo: str | None = None,
                        tools_version: str | None = None) -> DataFrame:
     """A dataset config per archive from its primary deck and note type."""

@@ -63,7 +63,7 @@ def _json_id(v: Column, path: str) -> Column:
     text = F.variant_get(v, path, "string")
     return F.when(
         t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, path, "bigint")
-    ).when((t == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    ).when((t == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def _has_key(v: Column, path: str) -> Column:
@@ -206,10 +206,6 @@ def speech_ready(decks: DataFrame) -> Column:
     return F.col("config_ok") & F.col("engine").isin(KNOWN_ENGINES) & complete
 
 
-def stripped_blank(c) -> Column:
-    return strip(c) == ""
-
-
 REQUIRED_KEYS_SQL = f"""
 SELECT dataset, k AS missing_key
 FROM deck_sources, unnest({[*REQUIRED_KEYS]}) AS t(k)

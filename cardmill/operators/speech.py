@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardmill.functions import sql as S
 from cardmill.functions import text as T
 from cardmill.operators.decks import (
-    DEFAULT_FEMALE_MARKER, DEFAULT_MALE_MARKER, speech_ready, speech_targets,
+    DEFAULT_FEMALE_MARKER, DEFAULT_MALE_MARKER, KNOWN_ENGINES, speech_ready, speech_targets,
 )
 from cardmill.operators.media import store
 from cardmill.operators.notes import cell, note_limit, records
@@ -148,17 +148,6 @@ def plan_speech(decks: DataFrame, note_rows: DataFrame, limit: int | None = None
     )
 
 
-def speech_errors(decks: DataFrame) -> DataFrame:
-    """Datasets the planner refuses: unknown engine or a target lacking field, source or prefix."""
-    bad = decks.filter(F.col("config_ok") & (F.col("n_targets") > 0) & ~speech_ready(decks))
-    return bad.select(
-        "dataset",
-        F.when(~F.col("engine").isin("edge-tts", "gtts"),
-               F.concat(F.lit("unknown engine: "), F.col("engine")))
-        .otherwise(F.lit("target without field, source or prefix")).alias("error"),
-    )
-
-
 def dialogue_split(plan: DataFrame) -> DataFrame:
     """The two speakers' turns of each dialogue text, with their voices."""
     d = plan.filter("dialogue")
@@ -211,7 +200,7 @@ def first_request(plan: DataFrame, media_files: DataFrame) -> DataFrame:
     )
 
 
-def tts_counts(decks: DataFrame, plan: DataFrame, media_files: DataFrame) -> DataFrame:
+def tts_counts(plan: DataFrame, media_files: DataFrame) -> DataFrame:
     """Generated, pending, skipped, empty and cleared counts per dataset and target."""
     present = store(media_files).select("dataset", "filename", F.lit(True).alias("_present"))
     marked = plan.join(present, ["dataset", "filename"], "left")
@@ -223,9 +212,7 @@ def tts_counts(decks: DataFrame, plan: DataFrame, media_files: DataFrame) -> Dat
     )
     gen = resume_speech(plan, media_files).groupBy("dataset", F.col("first_target_idx").alias("target_idx")) \
         .agg(F.count("*").alias("generated"))
-    ready = decks.filter(speech_ready(decks))
-    targets = speech_targets(ready).select("dataset", "target_idx")
-    out = targets.join(per, ["dataset", "target_idx"], "left").join(gen, ["dataset", "target_idx"], "left")
+    out = per.join(gen, ["dataset", "target_idx"], "left")
     return out.select(
         "dataset", "target_idx", z("generated").alias("generated"),
         z("pending_rows").alias("pending_rows"),
@@ -234,6 +221,30 @@ def tts_counts(decks: DataFrame, plan: DataFrame, media_files: DataFrame) -> Dat
     )
 
 
+def speech_errors(deck_sources: DataFrame) -> DataFrame:
+    """Datasets whose speech settings cannot be used, with the first fault found.
+
+    An unknown engine comes first, then the first target that lacks its field,
+    source or prefix.  Configs that do not parse or have no speech settings
+    are not listed.
+    """
+    v = F.col("_v")
+    engine = F.when(F.schema_of_variant(F.variant_get(v, "$.tts.engine", "variant")) == "STRING",
+                    F.variant_get(v, "$.tts.engine", "string"))
+    unknown = F.variant_get(v, "$.tts.engine", "variant").isNotNull() & ~F.coalesce(engine.isin(KNOWN_ENGINES), F.lit(False))
+    targets = F.try_variant_get(v, "$.tts.targets", "array<struct<field:string,source:string,prefix:string>>")
+    fault = F.transform(targets, lambda t, i: F.struct(
+        i.cast("int").alias("target_idx"),
+        F.when(t["field"].isNull(), "target without field").when(t["source"].isNull(), "target without source")
+        .when(t["prefix"].isNull(), "target without prefix").alias("reason")))
+    first = F.get(F.filter(fault, lambda f: f["reason"].isNotNull()), 0)
+    settings = F.json_object_keys(F.get_json_object("config_json", "$.tts"))
+    return deck_sources.withColumn("_v", F.try_parse_json("config_json")).where(F.size(settings) > 0).select(
+        "dataset", F.when(unknown, "unknown engine").otherwise(first["reason"]).alias("reason"),
+        F.when(~unknown, first["target_idx"]).alias("target_idx"),
+    ).where("reason is not null")
+
+
 def z(c: str) -> Column:
     """A count column, zero where the outer join found nothing."""
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

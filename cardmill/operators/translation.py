@@ -31,8 +31,8 @@ MAPPING_TYPE = (
 NO_ANSWER = "no answer"
 ERROR_FLAG_PREFIX = "translation error: "
 # Distinct-count estimates below this are recounted exactly.
-EXACT_DISTINCT_LIMIT = 2000
-DISTINCT_RSD = 0.01
+#: Base-2 logarithm of the distinct-count sketch's size; it is exact for far more than 1,000 texts.
+DISTINCT_SKETCH_SIZE = 14
 
 
 def parse_mappings(mappings: DataFrame) -> DataFrame:
@@ -206,9 +206,13 @@ def translation_counts(texts: DataFrame, reassembled: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(overrides: Column, name: Column) -> Column:
-    o = F.try_element_at(F.filter(overrides, lambda x: x["k"] == name), F.lit(-1))
-    return F.when(o.isNotNull(), o["v"]).otherwise(normalize_newlines(cell(name)))
+OVERRIDES_TYPE = "array<struct<i:int,k:string,v:string>>"
+
+
+def _lookup(overrides: Column, name: Column, mapping_idx: Column) -> Column:
+    """The cell as the mappings before ``mapping_idx`` left it."""
+    o = F.try_element_at(F.filter(overrides, lambda x: (x["k"] == name) & (x["i"] < mapping_idx)), F.lit(-1))
+    return F.when(o.isNotNull(), o["v"]).otherwise(cell(name))
 
 
 DEPTH_ITEM = MAPPING_TYPE[:-1] + ",depth:int>"
@@ -247,7 +251,7 @@ def translate_decks(decks: DataFrame, note_rows: DataFrame, mappings: DataFrame,
     rounds = (sets.agg(F.max(F.array_max(F.transform("maps", lambda m: m["depth"])))).first()[0] or 0) + 1
     d = decks.select("dataset", "header").join(sets, "dataset")
     state = distinct_records(note_rows).join(d, "dataset").withColumn(
-        "overrides", F.array().cast("array<struct<k:string,v:string>>")
+        "overrides", F.array().cast(OVERRIDES_TYPE)
     )
     if rounds > 1:
         stored = materialize(stored)
@@ -260,8 +264,8 @@ def translate_decks(decks: DataFrame, note_rows: DataFrame, mappings: DataFrame,
             F.explode(F.filter("maps", lambda m: m["depth"] == k)).alias("m"),
         ).select(
             "dataset", "row_idx", "m",
-            _lookup(F.col("overrides"), F.col("m.source")).alias("raw"),
-            _lookup(F.col("overrides"), F.col("m.target")).alias("old"),
+            normalize_newlines(_lookup(F.col("overrides"), F.col("m.source"), F.col("m.mapping_idx"))).alias("raw"),
+            _lookup(F.col("overrides"), F.col("m.target"), F.col("m.mapping_idx")).alias("old"),
         ).withColumn(
             "clean", T.translation_text(F.col("raw"), F.coalesce(F.col("m.strip_grammar"), F.lit(False)))
         ).withColumn("mapping_idx", F.col("m.mapping_idx"))
@@ -289,8 +293,8 @@ def translate_decks(decks: DataFrame, note_rows: DataFrame, mappings: DataFrame,
             state = base.join(written, ["dataset", "row_idx"], "left").withColumn(
                 "overrides",
                 F.coalesce(
-                    F.transform("_w", lambda w: F.struct(w["k"].alias("k"), w["v"].alias("v"))),
-                    F.array().cast("array<struct<k:string,v:string>>")),
+                    F.transform("_w", lambda w: F.struct(w["mapping_idx"].alias("i"), w["k"].alias("k"), w["v"].alias("v"))),
+                    F.array().cast(OVERRIDES_TYPE)),
             ).drop("_w")
     return results
 
@@ -333,25 +337,25 @@ def translation_request_plan(units: DataFrame, stored: DataFrame) -> DataFrame:
 def approx_request_volume(units: DataFrame) -> DataFrame:
     """Units per language pair with an estimated distinct count.
 
-    The estimate is HyperLogLog++ with a 1% standard error; pairs whose
-    estimate is small are recounted exactly, which is cheap for them.
+    One pass with a theta sketch: exact for some thousand texts, and within
+    about one percent beyond.
     """
-    est = units.groupBy("source_lang", "target_lang").agg(
-        F.count("*").alias("units"),
-        F.approx_count_distinct("unit", rsd=DISTINCT_RSD).alias("_est"),
-    )
-    small = est.filter(F.col("_est") <= EXACT_DISTINCT_LIMIT).select("source_lang", "target_lang")
-    exact = (
-        units.join(small, ["source_lang", "target_lang"], "left_semi")
-        .select("source_lang", "target_lang", "unit").distinct()
-        .groupBy("source_lang", "target_lang").agg(F.count("*").alias("_exact"))
-    )
-    return est.join(exact, ["source_lang", "target_lang"], "left").select(
-        "source_lang", "target_lang", "units",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_units"),
+    distinct = F.expr(f"theta_sketch_estimate(theta_sketch_agg(unit, {DISTINCT_SKETCH_SIZE}))")
+    return units.groupBy("source_lang", "target_lang").agg(
+        F.count("*").alias("units"), distinct.cast("double").alias("distinct_units")
     )
 
 
+def merge_stored_translations(stored: DataFrame, answers: DataFrame) -> DataFrame:
+    """Stored answers with new log rows merged in, one answer per request key.
+
+    Both sides are reduced together, so keys found on one side stay, a newer
+    error never replaces a success, and merging a log twice changes nothing.
+    """
+    log = ["source_lang", "target_lang", "text", "translated", "error", "answered_at"]
+    return store_translation_answers(stored.select(*log).unionByName(answers.select(*log)))
+
+
 STORED_TRANSLATION_ANSWERS_SQL = """
 WITH ranked AS (
   SELECT source_lang, target_lang, text, error IS NULL AS ok, answered_at,

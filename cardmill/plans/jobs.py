@@ -131,8 +131,8 @@ def speech_job(spark: SparkSession, root: str, out: str,
         "updated_cells": _write(plan.select(
             "dataset", "row_idx", F.col("field"), F.col("new_value").alias("value"), "target_idx"
         ), out, "speech_cells", by_dataset=True),
-        "tts_counts": _write(S.tts_counts(decks, plan, c["media_files"]), out, "tts_counts"),
-        "errors": _write(S.speech_errors(decks), out, "speech_errors"),
+        "tts_counts": _write(S.tts_counts(plan, c["media_files"]), out, "tts_counts"),
+        "errors": _write(S.speech_errors(c["deck_sources"]), out, "speech_errors"),
     }
     pending = S.resume_speech(plan, c["media_files"])
     paths["pending"] = _write(pending, out, "speech_pending")

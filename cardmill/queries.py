@@ -207,7 +207,7 @@ def first_request(spark: SparkSession, root: str) -> DataFrame:
 def tts_counts(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     d = _decks(c)
-    return S.tts_counts(d, S.plan_rows(d, c["note_rows"]), c["media_files"])
+    return S.tts_counts(S.plan_rows(d, c["note_rows"]), c["media_files"])
 
 
 def voice_match(spark: SparkSession, root: str) -> DataFrame:
@@ -415,3 +415,21 @@ def build_deck_bundles(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_speech_pending(spark: SparkSession, root: str) -> DataFrame:
     return speech_stream.streaming_speech_pending(spark, root)
+
+
+def merge_stored_translations(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return TR.merge_stored_translations(c["stored_translations"], c["translation_answers"])
+
+
+def speech_errors(spark: SparkSession, root: str) -> DataFrame:
+    return S.speech_errors(Corpus(spark, root)["deck_sources"])
+
+
+def unsafe_media_names(spark: SparkSession, root: str) -> DataFrame:
+    return A.unsafe_media_names(Corpus(spark, root)["archive_inbox"])
+
+
+def id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.id_collisions(D.parse_decks(c["deck_sources"]), A.deck_config_derive(c["archive_collections"]))

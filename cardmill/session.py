@@ -44,15 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+def shared_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, or an error that tells how to name one."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise ValueError("start the session with spark.checkpoint.dir set to a folder that all nodes share")
+    return folder
 
 
 def materialize(df):
@@ -60,14 +57,9 @@ def materialize(df):
 
     Iterative jobs call this between rounds so that each round's plan stays
     small and a lost executor recomputes from the last checkpoint, not from
-    the scan.  Where the session names no ``spark.checkpoint.dir`` (a local
-    test run), a fresh folder is created for this run.
+    the scan.
     """
-    spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        import tempfile
-
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cardmill-ckpt-"))
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)

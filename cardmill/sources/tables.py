@@ -30,6 +30,11 @@ SCHEMAS = {
         "source_lang string, target_lang string, text string, translated string, "
         "error string, answered_at timestamp"
     ),
+    "stored_translations": (
+        "source_lang string, target_lang string, text string, translated string, "
+        "error string, ok boolean, answered_at timestamp"
+    ),
+    "archive_inbox": "archive string, media_json string",
     "conjugation_answers": (
         "infinitive string, response_json string, error string, fetched_at timestamp"
     ),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardmill.operators.decks import parse_decks, speech_ready
 from cardmill.operators.media import store
 from cardmill.operators.speech import plan_records
-from cardmill.session import checkpoint_dir, ensure_checkpoint_dir
+from cardmill.session import shared_dir
 from cardmill.sources.tables import SCHEMAS, read_table, table_path
 
 RESULT_COLUMNS = [
@@ -93,14 +93,9 @@ def run_pending(spark: SparkSession, root: str, output: str, checkpoint: str,
 def streaming_speech_pending(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming work list over ``root`` and return its current result.
 
-    State and output go under the session's ``spark.checkpoint.dir``; a
-    local run without one gets a fresh folder.
+    State and output go under the session's ``spark.checkpoint.dir``.
     """
-    if not checkpoint_dir(spark):
-        import tempfile
-
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cardmill-ckpt-"))
-    base = f"{checkpoint_dir(spark).rstrip('/')}/speech-pending-{uuid.uuid4().hex}"
+    base = f"{shared_dir(spark).rstrip('/')}/speech-pending-{uuid.uuid4().hex}"
     output = f"{base}/result"
     run_pending(spark, root, output, f"{base}/state")
     return spark.read.parquet(output).select(*RESULT_COLUMNS)

@@ -45,13 +45,13 @@ def test_speakable_text(spark, value, expected):
 
 
 @pytest.mark.parametrize("value, expected", [
-    ("das Angebot, -e", "Angebot"),
-    ("die Bank (Geldinstitut), -en", "Bank (Geldinstitut)"),
-    ("das Alter, (S.g.)", "Alter"),
-    ("sich anmelden, meldete an, hat angemeldet", "sich anmelden"),
-    ("gern, lieber, am liebsten", "gern"),
-    ("auf jeden Fall", "auf jeden Fall"),
-    ("Die Leute (Pl.)", "Leute"),
+    ("das Fenster, -", "Fenster"),
+    ("die Mutter (Schraube), -n", "Mutter (Schraube)"),
+    ("das Obst, (S.g.)", "Obst"),
+    ("sich ausruhen, ruhte aus, hat ausgeruht", "sich ausruhen"),
+    ("viel, mehr, am meisten", "viel"),
+    ("ab und zu", "ab und zu"),
+    ("Die Eltern (Pl.)", "Eltern"),
     ("die", "die"),
     ("der\tTisch", "Tisch"),
 ])
