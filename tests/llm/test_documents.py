@@ -70,8 +70,8 @@ def test_leaks_are_found_and_near_misses_are_not(spark):
 
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(6)
-    # made up: "blorg" and words beginning with "snark" stand for insults
-    rows = [(i, " ".join(words(rng, 40) + (["blorg" if i % 20 else f"snark{i}"] if i % 10 == 0 else [])), int(i % 10 == 0)) for i in range(1200)]
+    # made up: "blorg" and words beginning with "vuxen" stand for insults
+    rows = [(i, " ".join(words(rng, 40) + (["blorg" if i % 20 else f"vuxen{i}"] if i % 10 == 0 else [])), int(i % 10 == 0)) for i in range(1200)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(5000, None), (5001, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 3], "doc_id long, toxic int")
     scores = {r.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.learn(docs, labels)).collect()}
