@@ -76,7 +76,7 @@ class Examples:
         blocks = -(-len(self.ids) // BLOCK)
         padded = np.zeros((blocks * BLOCK, self.vectors.shape[1]))
         padded[: len(self.ids)] = self.vectors
-        self.most = padded.reshape(blocks, BLOCK, -1).max(axis=1)
+        self.most = padded.reshape(blocks, BLOCK, self.vectors.shape[1]).max(axis=1)
 
     def weigh(self, number: np.ndarray, times: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(times)) * self.rarity[number]
