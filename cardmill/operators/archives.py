@@ -12,7 +12,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions import text as T
@@ -298,3 +298,23 @@ r AS (
 )
 SELECT id, archive, guid, mid, mod, tags, flds, versions::BIGINT AS versions FROM r WHERE rn = 1
 """
+
+
+def export_changes(collections: DataFrame, notes: DataFrame) -> DataFrame:
+    """Notes added, changed and removed between each export of a deck and the one before it.
+
+    Exports belong together by deck id and note type id. A note is changed if
+    its fields or its tags (without outer white space) differ.
+    """
+    decks = deck_config_derive(collections).where("deck_id is not null and notetype_id is not null")
+    in_time = Window.partitionBy("deck_id", "notetype_id").orderBy("exported_at", "archive")
+    pairs = decks.select("archive", "deck_id", "notetype_id").join(collections.select("archive", "exported_at"), "archive") \
+        .select("archive", F.lag("archive").over(in_time).alias("previous")).where("previous is not null")
+    n = notes.select(F.col("archive").alias("_held"), "id", F.struct("flds", T.strip("tags").alias("tags")).alias("_note"))
+    sides = n.join(pairs, F.col("_held") == F.col("archive")).withColumn("_new", F.lit(True)) \
+        .union(n.join(pairs, F.col("_held") == F.col("previous")).withColumn("_new", F.lit(False)))
+    both = sides.groupBy("archive", "previous", "id").agg(
+        F.max(F.when(F.col("_new"), F.col("_note"))).alias("_now"), F.max(F.when(~F.col("_new"), F.col("_note"))).alias("_before")
+    )
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_now").isNull(), "removed").when(F.col("_now") != F.col("_before"), "changed")
+    return both.select("archive", "previous", "id", change.alias("change")).where("change is not null")

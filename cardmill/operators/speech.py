@@ -120,16 +120,20 @@ def _plan_target(acc: Column, item: Column, engine: Column, voice: Column) -> Co
     return let(let(source_old, with_text), step)
 
 
-def plan_records(r: DataFrame) -> DataFrame:
-    """Plan rows of records that carry ``header, cells, voices, engine, targets``."""
+def planned_targets() -> Column:
+    """Plan of every target of a record that carries ``header, cells, voices, engine, targets``."""
     items = F.transform("targets", lambda t, i: F.struct(i.alias("idx"), t.alias("t")))
     zero = F.struct(
         F.array().cast(OVERRIDE_TYPE).alias("overrides"),
         F.array().cast(f"array<{PLAN_ITEM}>").alias("out"),
     ).cast(ACC_TYPE)
     voice = rotated_voice()
-    folded = F.aggregate(items, zero, lambda acc, x: _plan_target(acc, x, F.col("engine"), voice))
-    return r.select("dataset", "row_idx", "voices", F.inline(folded["out"]))
+    return F.aggregate(items, zero, lambda acc, x: _plan_target(acc, x, F.col("engine"), voice))["out"]
+
+
+def plan_records(r: DataFrame) -> DataFrame:
+    """Plan rows of records that carry ``header, cells, voices, engine, targets``."""
+    return r.select("dataset", "row_idx", "voices", F.inline(planned_targets()))
 
 
 def plan_rows(decks: DataFrame, note_rows: DataFrame, limit: int | None = None) -> DataFrame:

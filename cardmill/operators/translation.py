@@ -30,7 +30,6 @@ MAPPING_TYPE = (
 )
 NO_ANSWER = "no answer"
 ERROR_FLAG_PREFIX = "translation error: "
-# Distinct-count estimates below this are recounted exactly.
 #: Base-2 logarithm of the distinct-count sketch's size; it is exact for far more than 1,000 texts.
 DISTINCT_SKETCH_SIZE = 14
 
@@ -192,18 +191,21 @@ def review_queue(texts: DataFrame, reassembled: DataFrame) -> DataFrame:
     )
 
 
-def translation_counts(texts: DataFrame, reassembled: DataFrame) -> DataFrame:
+def translation_counts(texts: DataFrame, reassembled: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Clean, flagged and empty cells of every mapping; a mapping without records has zeros."""
     flags = reassembled.select("dataset", "mapping_idx", "row_idx", "flag")
     j = texts.select("dataset", "mapping_idx", "row_idx", "clean").join(
         flags, ["dataset", "mapping_idx", "row_idx"], "left"
     )
     empty = F.col("clean") == ""
     flagged = ~empty & F.col("flag").isNotNull()
-    return j.groupBy("dataset", "mapping_idx").agg(
+    counts = j.groupBy("dataset", "mapping_idx").agg(
         F.count_if(~empty & ~flagged).alias("translated"),
         F.count_if(flagged).alias("flagged"),
         F.count_if(empty).alias("empty"),
     )
+    every = mapping_sets(mappings).filter("all_ok").select("dataset", F.explode("maps.mapping_idx").alias("mapping_idx"))
+    return every.join(counts, ["dataset", "mapping_idx"], "left").fillna(0, ["translated", "flagged", "empty"])
 
 
 OVERRIDES_TYPE = "array<struct<i:int,k:string,v:string>>"
@@ -346,6 +348,26 @@ def approx_request_volume(units: DataFrame) -> DataFrame:
     )
 
 
+def translation_memory(decks: DataFrame, note_rows: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Translations that the notes already hold, and on how many each text's decks disagree.
+
+    Only cells sent as one unit count, and only filled target cells. A record
+    counts once for a pair, however many mappings lead to it.
+    """
+    r = _mapped_records(decks, note_rows, mappings, all_ok_only=True)
+    raw, plain = normalize_newlines(cell(F.col("m.source"))), F.coalesce(F.col("m.strip_grammar"), F.lit(False))
+    pair = ["source_lang", "target_lang", "text", "translated"]
+    found = r.select(
+        "dataset", "row_idx", "m.source_lang", "m.target_lang",
+        units_of(raw, T.translation_text(raw, plain), plain).alias("units"),
+        T.translation_text(normalize_newlines(cell(F.col("m.target"))), F.lit(False)).alias("translated"),
+    ).where("size(units) = 1 and translated <> ''").withColumn("text", F.get("units", 0))
+    per_deck = found.select(*pair, "dataset", "row_idx").distinct().groupBy(*pair, "dataset").agg(F.count("*").alias("n"))
+    memory = per_deck.groupBy(*pair).agg(F.sum("n").alias("notes"), F.count("*").alias("datasets"))
+    options = memory.groupBy(*pair[:3]).agg(F.count("*").alias("options"))
+    return memory.join(options, pair[:3]).select(*pair, "notes", "datasets", "options")
+
+
 def merge_stored_translations(stored: DataFrame, answers: DataFrame) -> DataFrame:
     """Stored answers with new log rows merged in, one answer per request key.
 

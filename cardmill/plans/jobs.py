@@ -3,7 +3,8 @@
 Each job reads the corpus tables under ``root`` and writes Parquet tables
 under ``out`` (never into ``root``): per-dataset tables are partitioned by
 ``dataset`` so later jobs prune to the datasets they need.  Jobs return the
-paths they wrote.
+paths they wrote.  ``update_notes_job`` writes a snapshot of the notes with all
+results in place; the other jobs read it when it is given as ``notes``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cardmill.operators import archives as A, bundles as B, decks as D, enrich as E
 from cardmill.operators import media as M, notes as N, quality as Q, speech as S
-from cardmill.operators import translation as TR, verbs as V
+from cardmill.operators import translation as TR, updates as U, verbs as V
 from cardmill.session import materialize
-from cardmill.sources.tables import Corpus
+from cardmill.sources.tables import Corpus, read_table
 
 
 def _target(out: str, name: str) -> str:
@@ -38,6 +39,12 @@ def _write(df: DataFrame, out: str, name: str, by_dataset: bool = False, mode: s
     return path
 
 
+def _corpus(spark: SparkSession, root: str, notes: str | None) -> Corpus:
+    """The corpus, with decks and notes from the snapshot folder ``notes`` if one is named."""
+    updated = {name: read_table(spark, notes, name) for name in ("deck_sources", "note_rows")} if notes else None
+    return Corpus(spark, root, updated)
+
+
 def load_deck_configs_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Write the typed deck table and the datasets whose config is missing or broken."""
     _check_out(root, out)
@@ -48,10 +55,10 @@ def load_deck_configs_job(spark: SparkSession, root: str, out: str) -> dict[str,
     }
 
 
-def ingest_notes_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def ingest_notes_job(spark: SparkSession, root: str, out: str, notes: str | None = None) -> dict[str, str]:
     """Write the cell table by dataset, each dataset's header and malformed-record counts."""
     _check_out(root, out)
-    c = Corpus(spark, root)
+    c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
     cells = _write(N.ingest_notes(decks, c["note_rows"]), out, "cells", by_dataset=True)
     stored = spark.read.parquet(cells)
@@ -62,10 +69,10 @@ def ingest_notes_job(spark: SparkSession, root: str, out: str) -> dict[str, str]
     }
 
 
-def validate_job(spark: SparkSession, root: str, out: str, prune: bool = False) -> dict[str, str]:
+def validate_job(spark: SparkSession, root: str, out: str, prune: bool = False, notes: str | None = None) -> dict[str, str]:
     """Write findings, verdicts and the orphan list; with ``prune``, a pruned media snapshot."""
     _check_out(root, out)
-    c = Corpus(spark, root)
+    c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
     refs = materialize(M.media_refs(decks, c["note_rows"]))
     audit = Q.audio_ref_audit(decks, c["note_rows"], c["media_files"])
@@ -85,14 +92,14 @@ def validate_job(spark: SparkSession, root: str, out: str, prune: bool = False)
 
 
 def bundle_job(spark: SparkSession, root: str, out: str,
-               notetype_name: str = D.DEFAULT_NOTETYPE_NAME) -> dict[str, str]:
+               notetype_name: str = D.DEFAULT_NOTETYPE_NAME, notes: str | None = None) -> dict[str, str]:
     """Write each deck's note type, ordered note records, media manifest and statistics."""
     _check_out(root, out)
-    c = Corpus(spark, root)
+    c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
     refs = materialize(M.media_refs(decks, c["note_rows"]))
     manifest = M.media_manifest(refs, c["media_files"])
-    records = N.note_records(decks, c["note_rows"]).repartition("dataset") \
+    records = N.note_records(decks, c["note_rows"]).repartitionByRange("dataset", "row_idx") \
         .sortWithinPartitions("dataset", "row_idx")
     return {
         "note_types": _write(B.note_types(decks, notetype_name), out, "note_types"),
@@ -105,10 +112,10 @@ def bundle_job(spark: SparkSession, root: str, out: str,
     }
 
 
-def export_csv_job(spark: SparkSession, root: str, out: str) -> str:
+def export_csv_job(spark: SparkSession, root: str, out: str, notes: str | None = None) -> str:
     """Write one CSV file per dataset folder (``dataset=<key>``): header, then records."""
     _check_out(root, out)
-    c = Corpus(spark, root)
+    c = _corpus(spark, root, notes)
     lines = B.export_notes_csv(D.parse_decks(c["deck_sources"]), c["note_rows"])
     path = _target(out, "notes_csv")
     (
@@ -121,10 +128,10 @@ def export_csv_job(spark: SparkSession, root: str, out: str) -> str:
 
 def speech_job(spark: SparkSession, root: str, out: str,
                synth: Callable[[str, str, str | None], bytes] | None = None,
-               limit: int | None = None, partitions: int | None = None) -> dict[str, str]:
+               limit: int | None = None, partitions: int | None = None, notes: str | None = None) -> dict[str, str]:
     """Plan speech, write updated audio cells, counts and refusals; synthesise if asked."""
     _check_out(root, out)
-    c = Corpus(spark, root)
+    c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
     plan = materialize(S.plan_rows(decks, c["note_rows"], limit))
     paths = {
@@ -145,10 +152,10 @@ def speech_job(spark: SparkSession, root: str, out: str,
     return paths
 
 
-def translate_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def translate_job(spark: SparkSession, root: str, out: str, notes: str | None = None) -> dict[str, str]:
     """Translate mapped columns from stored answers; write cells, queue, counts, review."""
     _check_out(root, out)
-    c = Corpus(spark, root)
+    c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
     stored = materialize(TR.store_translation_answers(c["translation_answers"]))
     texts = TR.translation_text(decks, c["note_rows"], c["translation_mappings"], True)
@@ -160,7 +167,7 @@ def translate_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
             TR.translate_decks(decks, c["note_rows"], c["translation_mappings"], stored),
             out, "translation_cells", by_dataset=True),
         "review_queue": _write(queue, out, "review_queue"),
-        "counts": _write(TR.translation_counts(texts, reassembled), out, "translation_counts"),
+        "counts": _write(TR.translation_counts(texts, reassembled, c["translation_mappings"]), out, "translation_counts"),
     }
     queue = spark.read.parquet(paths["review_queue"])
     paths["reviewed_cells"] = _write(TR.review_translations(queue, c["review_decisions"]), out,
@@ -171,10 +178,10 @@ def translate_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
 
 def verbs_job(spark: SparkSession, root: str, out: str, word_field: str = V.WORD_FIELD,
-              conjugation_field: str = V.CONJUGATION_FIELD) -> dict[str, str]:
+              conjugation_field: str = V.CONJUGATION_FIELD, notes: str | None = None) -> dict[str, str]:
     """Format verb entries from stored conjugations; write updated words and counts."""
     _check_out(root, out)
-    c = Corpus(spark, root)
+    c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
     candidates = V.verb_candidates(decks, c["note_rows"], word_field, conjugation_field)
     formatted = materialize(V.format_verbs(candidates, V.store_conjugations(c["conjugation_answers"])))
@@ -218,3 +225,26 @@ def store_answers_job(spark: SparkSession, root: str, out: str) -> dict[str, str
         "notes": _write(A.merge_archive_exports(c["archive_collections"], c["archive_notes"]), out,
                         "merged_notes"),
     }
+
+
+def update_notes_job(spark: SparkSession, root: str, out: str, notes: str | None = None) -> dict[str, str]:
+    """Write a snapshot of decks and notes with translations, reviews, verb forms and speech in place.
+
+    The snapshot has the form of the corpus tables, so ``out`` can be given to
+    other jobs as ``notes``. Datasets that a step refused are listed.
+    """
+    _check_out(root, out)
+    if notes:
+        _check_out(notes, out)
+    c = _corpus(spark, root, notes)
+    mappings = c["translation_mappings"]
+    headers = U.updated_headers(D.parse_decks(c["deck_sources"]), mappings)
+    rows = U.update_notes(headers, c["note_rows"], mappings, TR.store_translation_answers(c["translation_answers"]),
+                          c["review_decisions"], V.store_conjugations(c["conjugation_answers"]))
+    sources = c["deck_sources"].join(headers.select("dataset", "header"), "dataset", "left").select(
+        "dataset", "config_json", F.coalesce("header", "csv_columns").alias("csv_columns"))
+    return {
+        "note_rows": _write(rows.repartitionByRange("dataset", "row_idx"), out, "note_rows.parquet"),
+        "deck_sources": _write(sources, out, "deck_sources.parquet"),
+        "refusals": _write(U.refusals(c["deck_sources"], mappings), out, "refusals"),
+    }

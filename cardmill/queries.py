@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.operators import cleaning, decks as D, media as M, notes as N, quality as Q
-from cardmill.operators import archives as A, bundles as B, speech as S, translation as TR, verbs as V
+from cardmill.operators import archives as A, bundles as B, speech as S, translation as TR, updates as U, verbs as V
 from cardmill.streaming import speech as speech_stream
 from cardmill.sources.tables import Corpus
 
@@ -267,7 +267,7 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
 def translation_counts(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     texts = _texts(c)
-    return TR.translation_counts(texts, _reassembled(c, texts))
+    return TR.translation_counts(texts, _reassembled(c, texts), c["translation_mappings"])
 
 
 def translate_decks(spark: SparkSession, root: str) -> DataFrame:
@@ -433,3 +433,21 @@ def unsafe_media_names(spark: SparkSession, root: str) -> DataFrame:
 def id_collisions(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     return A.id_collisions(D.parse_decks(c["deck_sources"]), A.deck_config_derive(c["archive_collections"]))
+
+
+def update_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Notes with translations, review decisions, verb forms and speech references written in."""
+    c = Corpus(spark, root)
+    headers = U.updated_headers(_decks(c), c["translation_mappings"])
+    return U.update_notes(headers, c["note_rows"], c["translation_mappings"], _stored_answers(c),
+                          c["review_decisions"], V.store_conjugations(c["conjugation_answers"]))
+
+
+def translation_memory(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return TR.translation_memory(_decks(c), c["note_rows"], c["translation_mappings"])
+
+
+def export_changes(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    return A.export_changes(c["archive_collections"], c["archive_notes"])
