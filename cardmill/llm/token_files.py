@@ -30,11 +30,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.unit_cache import UnitCache
-from cardmill.llm.words import SPACES, byte_set, slices, text_bytes, unit_spans
+from cardmill.llm.words import SPACES, byte_set, gather, slices, text_bytes, unit_spans
 
 BLOCK = 1024
 #: Share of a block's distances that the packed width must hold.
 PERCENTILE = 0.95
+#: Words that the library encodes as one text.
+ROW = 500
+#: How byte-level files write a space.
+SPACE = "\u0120"
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -59,7 +63,8 @@ def pack(ids: np.ndarray) -> bytes:
     packed: list[bytes] = [b""] * blocks
     for w in np.unique(width).tolist():
         rows = np.flatnonzero(width == w)
-        bits = np.unpackbits(away[rows].astype("<u4").view(np.uint8), axis=1, bitorder="little").reshape(len(rows), BLOCK, 32)[:, :, :w]
+        kind, size = ("<u2", 16) if w <= 16 else ("<u4", 32)
+        bits = np.unpackbits(away[rows].astype(kind).view(np.uint8), axis=1, bitorder="little").reshape(len(rows), BLOCK, size)[:, :, :w]
         for row, values_of in zip(rows.tolist(), np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little"), strict=True):
             packed[row] = values_of.tobytes()
     return b"".join([
@@ -86,9 +91,10 @@ def unpack(raw: bytes) -> np.ndarray:
     for w in np.unique(width[width > 0]).tolist():
         rows = np.flatnonzero(width == w)
         packed = body[starts[rows].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)]
-        bits = np.zeros((len(rows), BLOCK, 32), np.uint8)
+        kind, size = ("<u2", 16) if w <= 16 else ("<u4", 32)
+        bits = np.zeros((len(rows), BLOCK, size), np.uint8)
         bits[:, :, :w] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, w)
-        out[rows] = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little").view("<u4")
+        out[rows] = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little").view(kind)
     flat = out.reshape(-1)
     flat[where.astype(np.int64)] |= high << width[where.astype(np.int64) // BLOCK].astype(np.uint32)
     return (out + low[:, None]).reshape(-1)[:n]
@@ -110,12 +116,31 @@ class LibraryEncoder:
             raise ValueError(f"{path}: only plain byte-level files are supported")
         self.library.no_truncation()
         self.library.no_padding()
+        vocabulary = self.library.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.cache = UnitCache(self.encode_units)
 
+    def library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts, one after the other, and how many each has."""
+        ids = [np.array(e.ids, np.int32) for k in range(0, len(texts), 5_000) for e in self.library.encode_batch_fast(texts[k : k + 5_000], add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.int32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
+
     def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for k in range(0, len(units), 5_000) for e in self.library.encode_batch_fast(units[k : k + 5_000], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for row in ids for i in row), np.int32, int(lengths.sum())), lengths
+        """Ids and lengths of the units. Those of one space and a word are encoded in long
+        rows: the library splits before each space, so a token that starts with one starts a unit."""
+        plain = np.fromiter((u[0] == " " and u.split() == [u[1:]] for u in units), bool, len(units))
+        joined, other = np.flatnonzero(plain), np.flatnonzero(~plain)
+        words = [units[i] for i in joined.tolist()]
+        flat, _ = self.library_ids(["".join(words[k : k + ROW]) for k in range(0, len(words), ROW)])
+        starts = np.flatnonzero(self.opens[flat])
+        if len(starts) != len(words):
+            raise ValueError("the tokenizer joins words across spaces")
+        single, sizes = self.library_ids([units[i] for i in other.tolist()])
+        at, lengths = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        at[joined], lengths[joined] = starts, np.diff(starts, append=len(flat))
+        at[other], lengths[other] = len(flat) + np.cumsum(sizes) - sizes, sizes
+        return gather(np.concatenate([flat, single]), at, lengths), lengths
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """One id array for each text."""
