@@ -35,6 +35,8 @@ from cardmill.llm.words import SPACES, byte_set, gather, slices, text_bytes, uni
 BLOCK = 1024
 #: Share of a block's distances that the packed width must hold.
 PERCENTILE = 0.95
+#: Bytes of text in a segment; a longer document has its own.
+SEGMENT_BYTES = 1 << 20
 #: Words that the library encodes as one text.
 ROW = 500
 #: How byte-level files write a space.
@@ -121,9 +123,10 @@ class LibraryEncoder:
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.cache = UnitCache(self.encode_units)
 
-    def library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the texts, one after the other, and how many each has."""
-        ids = [np.array(e.ids, np.int32) for k in range(0, len(texts), 5_000) for e in self.library.encode_batch_fast(texts[k : k + 5_000], add_special_tokens=False)]
+    def library_ids(self, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts, one after the other, and how many each has. The library's own
+        results take far more memory than the ids, so it gets ``at_once`` texts at a time."""
+        ids = [np.array(e.ids, np.int32) for k in range(0, len(texts), at_once) for e in self.library.encode_batch_fast(texts[k : k + at_once], add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.int32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,11 +135,11 @@ class LibraryEncoder:
         plain = np.fromiter((u[0] == " " and u.split() == [u[1:]] for u in units), bool, len(units))
         joined, other = np.flatnonzero(plain), np.flatnonzero(~plain)
         words = [units[i] for i in joined.tolist()]
-        flat, _ = self.library_ids(["".join(words[k : k + ROW]) for k in range(0, len(words), ROW)])
+        flat, _ = self.library_ids(["".join(words[k : k + ROW]) for k in range(0, len(words), ROW)], 8)
         starts = np.flatnonzero(self.opens[flat])
         if len(starts) != len(words):
             raise ValueError("the tokenizer joins words across spaces")
-        single, sizes = self.library_ids([units[i] for i in other.tolist()])
+        single, sizes = self.library_ids([units[i] for i in other.tolist()], 4_000)
         at, lengths = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
         at[joined], lengths[joined] = starts, np.diff(starts, append=len(flat))
         at[other], lengths[other] = len(flat) + np.cumsum(sizes) - sizes, sizes
@@ -181,7 +184,7 @@ def write_token_files(df: DataFrame, folder: str, tokenizer: str, end_id: int, k
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, first = library_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SEGMENT_BYTES):
                 ids = [np.append(x, end_id) for x in own.encode(rows.column("text"))]
                 lengths = [len(x) for x in ids]
                 flat = np.concatenate(ids)
