@@ -3,7 +3,10 @@
 A line is parsed to a fixed depth: its number of words, then its first three words. Words
 with digits are variable. What follows is cut into four stretches, and a template leaves one
 of them variable too, so lines that differ in a name, a date or one phrase share a template.
-A template that recurs in several texts is boilerplate: only the first document keeps it.
+A template that recurs in several unrelated texts is boilerplate: only the first document keeps it.
+
+Near copies of one text count as one. They are told by the smallest hashes of their word
+shingles, which estimate how much two texts share. Lines that only copies share are theirs.
 """
 
 from __future__ import annotations
@@ -11,9 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.llm.components import components
 from cardmill.llm.storage import stored
 
 LEAD, STRETCHES = 3, 4
+#: Words in a shingle, hashes in a text's sketch, and how many of them lead to texts that may be copies.
+SHINGLE, SKETCH, LEADS = 5, 128, 12
+#: Texts of each first hash, besides the most frequent one, that all others with it are compared with.
+HUBS = 6
+#: Similarity from which texts are copies, and what estimates may fall short of it.
+SIMILAR, ERROR = 0.75, 0.07
 VARIABLE = r"\S*[0-9]\S*"
 
 
@@ -35,33 +45,68 @@ def template_keys(words: Column, variable_from: int) -> Column:
     return F.when(size < variable_from, F.array(F.xxhash64(size, words))).otherwise(F.array(*open_keys))
 
 
+def sketch(text: Column) -> Column:
+    """The smallest distinct hashes of a text's word shingles, in order."""
+
+    def smallest(words: Column) -> Column:
+        hashes = F.transform(words, lambda w, i: F.hash(w, *(F.get(words, i + k) for k in range(1, SHINGLE))))
+        return F.slice(F.sort_array(F.array_distinct(F.slice(hashes, F.lit(1), F.greatest(F.lit(1), F.size(words) - SHINGLE + 1)))), 1, SKETCH)
+
+    # as a lambda's argument the words are split once, not once a shingle
+    return F.transform(F.array(F.split(F.lower(F.btrim(text, F.lit(" \t\n\x0b\f\r"))), r"\s+")), smallest)[0]
+
+
+def copies(texts: DataFrame) -> DataFrame:
+    """Groups of near copies: ``text_key`` and ``group`` of each text that has any.
+
+    ``texts`` holds ``text_key`` and ``sketch``. Under each of its first hashes a text is compared with
+    the most frequent text there and a few others, so comparisons do not grow with the square of a group.
+    """
+    rows = texts.where("sketch is not null").groupBy("text_key").agg(F.first("sketch").alias("sketch"), F.count("*").alias("times"))
+    texts = rows.select("text_key", "sketch")
+    leads = rows.select("text_key", "times", F.explode(F.slice("sketch", 1, LEADS)).alias("lead"))
+    some = [F.min(F.struct(F.xxhash64("text_key", F.lit(i)), "text_key"))["text_key"] for i in range(HUBS)]
+    hubs = leads.groupBy("lead").agg(F.array_distinct(F.array(F.max(F.struct("times", "text_key"))["text_key"], *some)).alias("hubs"), F.count("*").alias("n"))
+    pairs = leads.join(hubs.where("n > 1"), "lead").select("text_key", F.explode("hubs").alias("hub")).where("text_key != hub").distinct()
+    pairs = pairs.join(texts, "text_key").join(texts.toDF("hub", "other"), "hub")
+    # both sketches are complete up to the smaller of their ends
+    ends = [F.when(F.size(c) == SKETCH, F.element_at(c, -1)) for c in ("sketch", "other")]
+    end = F.least(*ends)
+    shared, either = (F.size(F.filter(c, lambda h: end.isNull() | (h <= end))) for c in (F.array_intersect("sketch", "other"), F.array_union("sketch", "other")))
+    return components(pairs.where(shared >= F.when(end.isNull(), SIMILAR).otherwise(SIMILAR - ERROR) * either).select(F.col("text_key").alias("a"), F.col("hub").alias("b"))).toDF("text_key", "group")
+
+
 def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int = 4, variable_from: int = 16, copied: float = 0.8) -> DataFrame:
-    """Remove lines whose template recurs in at least ``documents`` different texts.
+    """Remove lines whose template recurs in at least ``documents`` different texts, near copies counted once.
 
     ``docs`` holds ``doc_id`` and ``text``. The text of the smallest ``doc_id`` with a template keeps its
-    lines. Lines of fewer than ``least_words`` words stay. A text that would lose more than the share
-    ``copied`` of its characters is a copy of another rather than one with boilerplate, and stays
-    whole. All rows stay, with ``text`` replaced and ``dropped_lines`` added (an existing column of
-    this name is replaced). Null texts stay null; equal texts get equal results.
+    lines, and so do its near copies, which thereby stay near copies. Lines of fewer than ``least_words``
+    words stay. A text that would lose more than the share ``copied`` of its characters stays whole. All rows stay, with ``text`` replaced
+    and ``dropped_lines`` added (an existing column of this name is replaced). Null texts stay null; equal
+    texts get equal results.
     """
     docs = docs.drop("dropped_lines")
     words = F.transform(F.split("text", "\n"), words_of)
     keys = F.transform("words", lambda w: F.when(F.size(w) >= least_words, template_keys(w, variable_from)))
-    parsed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"))
-    lines = parsed.select("doc_id", "text_key", F.posexplode(keys).alias("line", "keys")).where("keys is not null")
-    lines = stored(lines, "line-templates")
+    parsed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"), sketch(F.col("text")).alias("sketch"))
+    parsed = stored(parsed.select("doc_id", "text_key", keys.alias("keys"), "sketch"), "line-templates")
+    lines = parsed.select("doc_id", "text_key", F.posexplode("keys").alias("line", "keys")).where("keys is not null")
     fits = lines.select("doc_id", "text_key", "line", F.explode("keys").alias("key"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key"))
     # a text at a time, so that a frequent template never meets in one task
-    found = fits.groupBy("key", "text_key").agg(first.alias("first")).groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("first"))
-    recurring = found.where(F.col("n") >= documents).select("key", F.col("first.text_key").alias("keeper"))
-    drops = fits.join(recurring, "key").where("text_key != keeper").groupBy("text_key").agg(F.collect_set("line").alias("drop"))
+    found = fits.groupBy("key", "text_key").agg(first.alias("first"), F.collect_set("line").alias("lines"))
+    often = found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("key")
+    found = stored(found.join(often, "key").join(copies(parsed.select("text_key", "sketch")), "text_key", "left").withColumn("group", F.coalesce("group", "text_key")), "recurring-lines")
+    groups = found.groupBy("key", "group").agg(F.min("first").alias("first"))
+    recurring = groups.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("first", "group")).alias("keeper")).where(F.col("n") >= documents)
+    drops = found.join(recurring.select("key", F.col("keeper.group").alias("keeper")), "key").where("group != keeper")
+    drops = drops.groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("drop"))
     # names with a space at the end do not clash with the documents' own
     drops = drops.toDF("text_key ", "drop ")
     rows = docs.withColumn("text_key ", F.xxhash64("text")).join(drops, "text_key ", "left")
-    rows = rows.withColumn("kept ", F.when(F.col("drop ").isNotNull(), F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("drop ", i)), "\n")))
-    changed = F.coalesce(F.char_length("kept ") >= (1 - copied) * F.char_length("text"), F.lit(False))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("drop ", i)), "\n")
+    changed = F.coalesce(F.col("drop ").isNotNull() & (F.char_length(kept) >= (1 - copied) * F.char_length("text")), F.lit(False))
     return rows.select(
-        *(F.when(changed, F.col("kept ")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
+        *(F.when(changed, kept).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
         F.when(changed, F.size("drop ")).otherwise(0).alias("dropped_lines"),
     )

@@ -57,6 +57,21 @@ def test_recurring_lines_stay_once(spark):
     assert {r.line for r in found} == {"kept"}
 
 
+def test_lines_that_only_near_copies_share_stay(spark):
+    rng = random.Random(8)
+    base = [words(rng, 30) for _ in range(12)]
+    passage = " ".join(words(rng, 25))
+    # made up: five copies of one text with an edited word each, and three other texts that share a passage with them
+    edited = [[[f"edit{i}" if (n, k) == (2 * i, 9) else w for k, w in enumerate(line)] for n, line in enumerate(base)] for i in range(5)]
+    copies = ["\n".join([*map(" ".join, lines), passage]) for lines in edited]
+    others = [" ".join(words(rng, 40)) for _ in range(3)]
+    docs = spark.createDataFrame([*enumerate([f"{others[0]}\n{passage}", *copies, *(f"{o}\n{passage}" for o in others[1:])])], "doc_id long, text string")
+    cleaned = line_templates.drop_recurring_lines(docs)
+    expected = [f"{others[0]}\n{passage}", *(c.removesuffix(f"\n{passage}") for c in copies), *others[1:]]
+    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == expected
+    assert {r.doc_id for r in near_copies.near_copies(cleaned).where("kept").collect()} == {0, 1, 6, 7}
+
+
 def test_leaks_are_found_and_near_misses_are_not(spark):
     rng = random.Random(5)
     items = [" ".join(words(rng, 25)) + ". " + " ".join(words(rng, 6)) for _ in range(40)]
