@@ -76,12 +76,12 @@ def copies(texts: DataFrame) -> DataFrame:
     return components(pairs.where(shared >= F.when(end.isNull(), SIMILAR).otherwise(SIMILAR - ERROR) * either).select(F.col("text_key").alias("a"), F.col("hub").alias("b"))).toDF("text_key", "group")
 
 
-def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int = 4, variable_from: int = 16, copied: float = 0.8) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int = 4, variable_from: int = 16) -> DataFrame:
     """Remove lines whose template recurs in at least ``documents`` different texts, near copies counted once.
 
     ``docs`` holds ``doc_id`` and ``text``. The text of the smallest ``doc_id`` with a template keeps its
     lines, and so do its near copies, which thereby stay near copies. Lines of fewer than ``least_words``
-    words stay. A text that would lose more than the share ``copied`` of its characters stays whole. All rows stay, with ``text`` replaced
+    words stay. A text of nothing but recurring lines becomes empty. All rows stay, with ``text`` replaced
     and ``dropped_lines`` added (an existing column of this name is replaced). Null texts stay null; equal
     texts get equal results.
     """
@@ -104,8 +104,8 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int =
     # names with a space at the end do not clash with the documents' own
     drops = drops.toDF("text_key ", "drop ")
     rows = docs.withColumn("text_key ", F.xxhash64("text")).join(drops, "text_key ", "left")
+    changed = F.col("drop ").isNotNull()
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("drop ", i)), "\n")
-    changed = F.coalesce(F.col("drop ").isNotNull() & (F.char_length(kept) >= (1 - copied) * F.char_length("text")), F.lit(False))
     return rows.select(
         *(F.when(changed, kept).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
         F.when(changed, F.size("drop ")).otherwise(0).alias("dropped_lines"),

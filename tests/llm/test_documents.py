@@ -72,6 +72,14 @@ def test_lines_that_only_near_copies_share_stay(spark):
     assert {r.doc_id for r in near_copies.near_copies(cleaned).where("kept").collect()} == {0, 1, 6, 7}
 
 
+def test_short_texts_lose_a_long_shared_passage(spark):
+    rng = random.Random(9)
+    own, passage = [" ".join(words(rng, 8)) for _ in range(4)], " ".join(words(rng, 40))
+    docs = spark.createDataFrame([(i, f"{o}\n{passage}") for i, o in enumerate(own)], "doc_id long, text string")
+    found = line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [f"{own[0]}\n{passage}", *own[1:]]
+
+
 def test_leaks_are_found_and_near_misses_are_not(spark):
     rng = random.Random(5)
     items = [" ".join(words(rng, 25)) + ". " + " ".join(words(rng, 6)) for _ in range(40)]
