@@ -8,7 +8,6 @@ rare words, with all that common words can add, lift one of its items over the t
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,20 +43,13 @@ def runs(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's answer is its last line or sentence; the rest is the question."""
-    parts = re.split(r"\n+|(?<=[.?!:])\s+", text.strip())
-    return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, text)
-
-
 class ItemIndex:
     """BM25 index of benchmark items; a score is the share of what the item itself would get."""
 
-    def __init__(self, ids: list[int], texts: list[str], threshold: float):
+    def __init__(self, ids: list[int], questions: list[str], answers: list[str | None], threshold: float):
         self.ids, self.threshold = ids, threshold
-        words = hashed_words(texts)
-        halves = [question_and_answer(t) for t in texts]
-        self.questions, self.answers = hashed_words([q for q, _ in halves]), hashed_words([a for _, a in halves])
+        self.questions, self.answers = hashed_words(questions), hashed_words([a or "" for a in answers])
+        words = [np.concatenate(parts) for parts in zip(self.questions, self.answers, strict=True)]
         self.longest = max(map(len, words), default=1)
         mean = np.mean([len(w) for w in words]) if words else 1
         parts = [np.unique(w, return_counts=True) for w in words]
@@ -126,30 +118,32 @@ class ItemIndex:
             for i in np.flatnonzero(scores >= self.threshold - 1e-9).tolist():
                 yield t, b * BLOCK + i, float(scores[i]), start, end
 
-    def overlap(self, item: int, passage: np.ndarray) -> tuple[float, float]:
-        """Shares of the question's runs of five words and the answer's of three that the passage has."""
-        return tuple(float(np.isin(own, runs(passage, min(size, len(words)))).mean()) if len(own := runs(words, size)) else 1.0 for words, size in ((self.questions[item], 5), (self.answers[item], 3)))
+    def overlap(self, item: int, passage: np.ndarray) -> tuple[float | None, float | None]:
+        """Shares of the question's runs of five words and the answer's of three that the passage has; None for a part without words."""
+        return tuple(float(np.isin(own, runs(passage, min(size, len(words)))).mean()) if len(own := runs(words, size)) else None for words, size in ((self.questions[item], 5), (self.answers[item], 3)))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
-    ``docs`` holds ``doc_id`` and ``text``, ``items`` holds ``item_id`` and ``text``. A passage leaks an
-    item if it gets at least ``threshold`` of the item's own BM25 score and holds at least ``overlap``
-    of the question's runs of five words and of the answer's of three. Case and punctuation do not
+    ``docs`` holds ``doc_id`` and ``text``, ``items`` holds ``item_id`` and ``text``, and may hold ``answer``
+    where answers stand apart from their questions. A passage leaks an item if it gets at least ``threshold``
+    of the item's own BM25 score and holds at least ``overlap`` of the text's runs of five words and, if
+    there is an answer, of the answer's of three; ``answer_overlap`` is null without one. Case and punctuation do not
     matter. Null and empty texts match nothing. Repeated rows of a document or item are one.
 
     Returns ``doc_id, item_id, score, question_overlap, answer_overlap``, one row a pair. Each index
     holds at most ``INDEX_ITEMS`` items; a larger benchmark is searched in several runs.
     """
     shape = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+    answer = F.col("answer") if "answer" in items.columns else F.lit(None)
+    items = items.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).where("item_id is not null and text is not null").distinct()
     runs_needed = max(1, -(-items.count() // INDEX_ITEMS))
     found = None
     for k in range(runs_needed):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(runs_needed)) == k).orderBy("item_id", "text").collect()
-        rows = [r for r in rows if len(hashed_words([r.text])[0])]
-        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows], threshold)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text", "answer"), F.lit(runs_needed)) == k).orderBy("item_id", "text", "answer").collect()
+        rows = [r for r in rows if len(hashed_words([f"{r.text} {r.answer or ''}"])[0])]
+        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows], [r.answer for r in rows], threshold)
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -159,10 +153,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
                     hashes, ids, out = span_hashes(data, starts, ends), part.column("doc_id"), []
                     for t, item, score, start, end in index.search(hashes, texts):
                         question, answer = index.overlap(item, hashes[start:end])
-                        if min(question, answer) >= overlap:
+                        if all(x is None or x >= overlap for x in (question, answer)):
                             out.append((ids[t].as_py(), index.ids[item], score, question, answer))
                     if out:
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64()] * 2 + [pa.float64()] * 3, strict=True)], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
         part = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(run, shape)
         found = part if found is None else found.union(part)

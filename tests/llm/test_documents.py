@@ -91,6 +91,16 @@ def test_leaks_are_found_and_near_misses_are_not(spark):
     assert leaks.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_leaks_without_the_last_sentence(spark):
+    rng = random.Random(7)
+    questions, answers = ([" ".join(words(rng, n)) for _ in range(20)] for n in (25, 3))
+    docs = spark.createDataFrame([(1, questions[4])], "doc_id long, text string")
+    whole = spark.createDataFrame([(i, f"{q}. {a}") for i, (q, a) in enumerate(zip(questions, answers, strict=True))], "item_id long, text string")
+    apart = spark.createDataFrame([*zip(range(20), questions, answers, strict=True)], "item_id long, text string, answer string")
+    assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, whole).collect()] == [(1, 4)]
+    assert leaks.find_leaks(docs, apart).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(6)
     # made up: "blorg" and words beginning with "vuxen" stand for insults
