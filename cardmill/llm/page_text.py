@@ -3,7 +3,8 @@
 A page is cut into blocks, the text between two block-level tags. The first pass looks
 at each block alone: its stop-word density, length and link density, and the part of
 the page it lies in. Short blocks that say little stay undecided. In the second pass
-they take the label of the nearest decided neighbour.
+they take the label of the nearest decided neighbour. Blocks inside and outside of articles
+are labelled apart, as a page's text may stand beside articles that only announce others.
 """
 
 from __future__ import annotations
@@ -60,8 +61,9 @@ class Rules(NamedTuple):
     """Limits of the first pass."""
 
     short: int = 70  #: characters under which a block says little
+    long: int = 140  #: characters from which a block is running text in any language
     link_density: float = 0.4  #: share of linked characters from which a block is a menu
-    stop_words: float = 0.2  #: share of stop words from which a block is running text
+    stop_words: float = 0.2  #: share of stop words from which a shorter block is running text
 
 
 class Block(NamedTuple):
@@ -128,14 +130,13 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
-def judge(block: Block, marked: bool, rules: Rules) -> bool | None:
-    """First pass: whether the block is main text; None if it does not tell.
-    ``marked``: the page says which part is its article."""
-    if block.aside or marked and not block.article:
+def judge(block: Block, rules: Rules) -> bool | None:
+    """First pass: whether the block is main text; None if it does not tell."""
+    if block.aside:
         return False
     if block.linked >= rules.link_density * len(block.text) and not (block.article and len(block.text) >= rules.short):
         return None if block.article else False
-    if block.article:
+    if block.article or len(block.text) >= rules.long:
         return True
     if len(block.text) < rules.short:
         return None
@@ -146,14 +147,20 @@ def judge(block: Block, marked: bool, rules: Rules) -> bool | None:
 def main_text(html: str, rules: Rules = Rules()) -> str:
     """Main text of a page, its blocks joined by line ends."""
     found = blocks(html)
-    marked = any(b.article and not b.aside for b in found)
-    labels = [judge(b, marked, rules) for b in found]
+    labels = [judge(b, rules) for b in found]
+    outside = [i for i, b in enumerate(found) if not b.article]
+    if not any(labels[i] for i in outside):  # short blocks are the text if they hold more than the articles
+        unsaid = [i for i in outside if labels[i] is None]
+        most = sum(len(found[i].text) for i in unsaid) > sum(len(b.text) for b, label in zip(found, labels, strict=True) if b.article and label)
+        for i in unsaid:
+            labels[i] = most
     nearest: list[tuple[int, bool]] = [(len(found), False)] * len(found)
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
-        at, label = None, False
+        last: dict[bool, tuple[int, bool]] = {}
         for i in order:
+            at, label = last.get(found[i].article, (None, False))
             if labels[i] is not None:
-                at, label = i, bool(labels[i])
+                last[found[i].article] = i, bool(labels[i])
             elif at is not None and (abs(i - at), not label) < (nearest[i][0], not nearest[i][1]):
                 nearest[i] = (abs(i - at), label)
     return "\n".join(b.text for b, label, (_, near) in zip(found, labels, nearest, strict=True) if (near if label is None else label))

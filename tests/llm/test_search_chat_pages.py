@@ -63,3 +63,15 @@ def test_undecided_blocks_follow_their_neighbours():
     long = "It was the end of the day and they all went to the place that they had seen in the morning."
     html = f"<p>Menu</p><div><a href=x>{long}</a></div><h2>Title</h2><p>{long}</p><p>Yes.</p><p>{long}</p>"
     assert page_text.main_text(html) == f"Title\n{long}\nYes.\n{long}"
+
+
+def test_pages_without_known_words_or_long_blocks_keep_their_text():
+    foreign = "Zorza wieczorna zgasła nad jeziorem, potem rybacy wrócili łodziami, niosąc sieci pełne srebrnych ryb, " * 2
+    assert page_text.main_text(f"<nav>Menu</nav><div><p>{foreign}</p></div>") == foreign.strip()
+    assert page_text.main_text("<nav>Menu</nav><p>One day.</p><p>It rained.</p><footer>Us</footer>") == "One day.\nIt rained."
+
+
+def test_text_beside_articles_stays():
+    long = "It was the end of the day and they all went to the place that they had seen in the morning."
+    html = f"<div><p>{long}</p><p>Yes.</p><p>{long}</p></div><article><h2>More</h2></article>"
+    assert page_text.main_text(html) == f"{long}\nYes.\n{long}\nMore"
