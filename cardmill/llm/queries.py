@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.llm import bpe, chat, leaks, line_templates, near_copies, nearest, page_text, token_counts, token_files, toxicity
+from cardmill.llm import bpe, chat, leaks, line_templates, near_copies, nearest, page_text, resampling, token_counts, token_files, toxicity, whitening
 from cardmill.llm.storage import new_folder
 
 
@@ -96,3 +96,20 @@ def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFra
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that training documents contain."""
     return leaks.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents by how much their words are like those of the benchmark."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    gains = resampling.bucket_gains(docs, table(spark, root, "benchmark"))
+    return resampling.draw(resampling.weigh(docs, gains).drop("text"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every whole vector on the four leading components of the covariance, scaled to variance one."""
+    rows = whitening.even(nearest.whole_vectors(table(spark, root, "embeddings").select("vec_id", "embedding"), "embedding", 256), "embedding")
+    fitted = whitening.fit(rows, "embedding", components=4)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = whitening.whiten(rows, fitted, vector="embedding")
+    return found.select("vec_id", "component", F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened", "explained", F.lit(fitted.identity_error).alias("identity_error"))
