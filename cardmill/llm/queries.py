@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.llm import bpe, chat, leaks, line_templates, near_copies, nearest, page_text, resampling, token_counts, token_files, toxicity, whitening
+from cardmill.llm import bpe, chat, leaks, line_templates, near_copies, nearest, page_text, repeats, resampling, token_counts, token_files, toxicity, whitening
 from cardmill.llm.storage import new_folder
 
 
@@ -113,3 +113,9 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
     found = whitening.whiten(rows, fitted, vector="embedding")
     return found.select("vec_id", "component", F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened", "explained", F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    docs = repeats.drop_repeats(table(spark, root, "documents").select("doc_id", "text"), 200)
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

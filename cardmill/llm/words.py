@@ -137,3 +137,16 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on, as far as there are so many."""
+    out = np.zeros(max(0, len(data) - size + 1), np.uint64)
+    step = WINDOW - size + 1
+    for at in range(0, len(out), step):
+        part = data[at : at + WINDOW]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUES[part] * _POWERS[: len(part)], out=sums[1:])
+        n = len(part) - size + 1
+        out[at : at + n] = mix((sums[size:] - sums[:-size]) * _INVERSES[:n])
+    return out
