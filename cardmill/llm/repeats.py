@@ -182,21 +182,24 @@ def compare(contents: DataFrame, length: int) -> DataFrame:
         prefix = gram_hashes(data, length)[order]
         same = prefix[1:] == prefix[:-1]
         hit = np.append(same, False) | np.append(False, same)
-        if not len(order):
-            hit = hit[:0]
+        found = np.sort(order[hit])
+        opens = np.append(True, (np.diff(found) > 1) | (np.diff(piece[found]) > 0))[: len(found)]
+        closes = np.append(opens[1:], True)[: len(found)]
         # one of each string whose anchor may go on is compared with other chunks
-        asks = at_end[use][piece[order]] & np.append(True, ~same)[: len(order)]
-        shown = hit | asks
-        spot, own = order[shown], pa.array(use[piece[order[shown]]])
+        asks = at_end[use][piece[order]] & np.append(True, ~same)
+        starts, last = np.concatenate([found[opens], order[asks]]), np.concatenate([found[closes], order[asks]])
+        of = piece[starts]
+        own, before, runs = pa.array(use[of]), (ends - sizes)[of], opens.sum()
+        strings = np.concatenate([np.zeros(runs, np.int64), prefix[asks].view(np.int64)])
         return pa.RecordBatch.from_arrays(
-            [rows.column("anchor").combine_chunks().take(own), rows.column("content").combine_chunks().take(own), pa.array(spot - (ends - sizes)[piece[spot]]), pa.array(hit[shown]), pa.array(prefix[shown].view(np.int64), mask=~asks[shown])],
-            ["anchor", "content", "start", "hit", "string"],
+            [*(rows.column(c).combine_chunks().take(own) for c in ("anchor", "content")), pa.array(starts - before), pa.array(last - before + length), pa.array(strings, mask=np.arange(len(strings)) < runs)],
+            ["anchor", "content", "start", "end", "string"],
         )
 
-    found = stored(ordered.mapInArrow(run, "anchor long, content long, start long, hit boolean, string long"), "repeated-strings")
-    across = found.where("string is not null").groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
-    more = found.where("not hit").join(across, ["anchor", "string"], "left_semi")
-    return found.where("hit").unionByName(more).select("anchor", "content", "start", (F.col("start") + length).alias("end"))
+    found = stored(ordered.mapInArrow(run, "anchor long, content long, start long, end long, string long"), "repeated-strings")
+    asked = found.where("string is not null")
+    across = asked.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
+    return found.where("string is null").unionByName(asked.join(across, ["anchor", "string"], "left_semi")).drop("string")
 
 
 def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
