@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions import text as T
-from cardmill.operators.ordering import sequence_number
+from cardmill.operators.ordering import dense_number
 
 FIELD_SEPARATOR = "\x1f"
 DEFAULT_DECK_NAME = "Default"
@@ -26,8 +26,6 @@ MODELS_TYPE = (
     "tmpls:array<struct<name:string,qfmt:string,afmt:string>>,css:string>>"
 )
 MEDIA_TYPE = "map<string,string>"
-# Width of the note-id blocks numbered independently before offsets are added.
-ID_BLOCK = 16384
 
 
 def good_archives(collections: DataFrame) -> DataFrame:
@@ -120,15 +118,6 @@ def archive_media_extract(collections: DataFrame) -> DataFrame:
     return e.groupBy("archive", "filename").agg(F.max_by("member", "pos").alias("member"))
 
 
-def unsafe_media_names(extracted: DataFrame) -> DataFrame:
-    """Extracted names that would escape the media folder: absolute or holding a separator."""
-    unsafe = (
-        F.col("filename").startswith("/") | F.col("filename").contains("/")
-        | F.col("filename").contains("\\") | F.col("filename").rlike("^[A-Za-z]:")
-    )
-    return extracted.filter(unsafe).withColumn("error", F.lit("unsafe media name"))
-
-
 def unsafe_media_names(inbox: DataFrame) -> DataFrame:
     """Media names in received archives that would leave the media folder.
 
@@ -178,7 +167,7 @@ def config_json(derived: DataFrame) -> DataFrame:
     """The derived config as JSON text, as a dataset's config file holds it."""
     body = F.struct("deck_name", "deck_id", "notetype_id", "notetype_name", "tools_repo",
                     "tools_version", "fields", "templates", "css")
-    return derived.select("archive", F.to_json(body).alias("config_json"))
+    return derived.select("archive", F.to_json(body, {"ignoreNullFields": "false"}).alias("config_json"))
 
 
 def ingest_summary(collections: DataFrame, notes: DataFrame, cards: DataFrame) -> DataFrame:
@@ -219,30 +208,56 @@ def archive_errors(collections: DataFrame) -> DataFrame:
     )
 
 
-def ingest_archives(collections: DataFrame, notes: DataFrame) -> DataFrame:
-    """Every note of every good archive as cells under its primary note type's columns."""
-    nt = primary_notetype(collections).select("archive", "field_names")
-    # Normalised column names; of names that normalise alike the last position
-    # wins, and a field named ``tags`` gives way to the note's own tags.
-    cols = nt.select("archive", F.transform(
+def archive_columns(collections: DataFrame) -> DataFrame:
+    """Columns of each archive's notes, ``array<struct<field, pos>>``, without the tags.
+
+    Of names that normalise alike the last position wins, and a field named ``tags``
+    gives way to the note's own tags.
+    """
+    cols = primary_notetype(collections).select("archive", F.transform(
         "field_names", lambda n, i: F.struct(T.normalize_column_name(n).alias("field"), i.alias("pos"))
     ).alias("_c"))
-    cols = cols.select("archive", F.filter("_c", lambda c: (c["field"] != "tags") & (
+    return cols.select("archive", F.filter("_c", lambda c: (c["field"] != "tags") & (
         F.array_position(F.reverse(F.transform("_c", lambda x: x["field"])), c["field"])
         == F.size("_c") - c["pos"]
-    )).alias("_c"))
-    good = _good_notes(collections, notes).join(cols, "archive")
-    block = F.floor(F.col("id") / F.lit(ID_BLOCK))
-    numbered = sequence_number(good, ["archive"], ["id"], block, name="_n")
+    )).alias("columns"))
+
+
+def _numbered_notes(collections: DataFrame, notes: DataFrame) -> DataFrame:
+    """Notes of good archives in order of their ids: ``archive, row_idx, header, values``, tags last."""
+    good = _good_notes(collections, notes).join(archive_columns(collections), "archive")
     parts = F.split(F.col("flds"), FIELD_SEPARATOR, -1)
-    cells = F.concat(
-        F.transform("_c", lambda c: F.struct(c["field"].alias("field"),
-                                             F.coalesce(F.get(parts, c["pos"]), F.lit("")).alias("value"))),
-        F.array(F.struct(F.lit("tags").alias("field"), T.strip("tags").alias("value"))),
-    )
-    return numbered.select(
-        "archive", (F.col("_n") - 1).alias("row_idx"), F.inline(cells)
-    )
+    values = F.concat(F.transform("columns", lambda c: F.coalesce(F.get(parts, c["pos"]), F.lit(""))), F.array(T.strip("tags")))
+    return dense_number(good.select("archive", "id", "columns", values.alias("values")), ["archive"], ["id"], name="_n") \
+        .select("archive", (F.col("_n") - 1).alias("row_idx"), _header("columns").alias("header"), "values")
+
+
+def _header(columns: str) -> Column:
+    return F.concat(F.transform(columns, lambda c: c["field"]), F.array(F.lit("tags")))
+
+
+def ingest_archives(collections: DataFrame, notes: DataFrame) -> DataFrame:
+    """Every note of every good archive as cells under its primary note type's columns."""
+    cells = F.arrays_zip(F.col("header").alias("field"), F.col("values").alias("value"))
+    return _numbered_notes(collections, notes).select("archive", "row_idx", F.inline(cells))
+
+
+def archives_as_datasets(collections: DataFrame, notes: DataFrame, tools_repo: str | None = None,
+                         tools_version: str | None = None) -> dict[str, DataFrame]:
+    """Archives in the form of the corpus tables, each a dataset named after its archive.
+
+    Gives ``deck_sources``, ``note_rows`` and ``media_files``, so that every job on datasets runs on
+    archives as well. An archive without a collection, a deck or a note type has no config and no header.
+    """
+    configs = config_json(deck_config_derive(collections, tools_repo, tools_version)).join(archive_columns(collections), "archive")
+    sources = collections.select("archive").join(configs, "archive", "left").select(
+        F.col("archive").alias("dataset"), "config_json", F.when(F.col("columns").isNotNull(), _header("columns")).alias("csv_columns"))
+    media = archive_media_extract(collections).join(collections.select("archive", "exported_at"), "archive")
+    return {
+        "deck_sources": sources,
+        "note_rows": _numbered_notes(collections, notes).select(F.col("archive").alias("dataset"), "row_idx", F.col("values").alias("cells")),
+        "media_files": media.select(F.col("archive").alias("dataset"), "filename", F.lit(None).cast("long").alias("size_bytes"), F.col("exported_at").alias("modified_at")),
+    }
 
 
 def merge_archive_exports(collections: DataFrame, notes: DataFrame) -> DataFrame:

@@ -70,6 +70,14 @@ def _has_key(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant").isNotNull()
 
 
+def _last_values(config: str) -> Column:
+    """A JSON object in which top-level keys repeat, with the last value of each key."""
+    entries = F.map_entries(F.from_json(config, "map<string,variant>"))
+    keys = F.json_object_keys(config)
+    last = F.filter(entries, lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(keys) - i)
+    return F.to_variant_object(F.map_from_entries(last))
+
+
 def header_names(csv_columns) -> Column:
     """CSV header with a leading byte-order mark removed from the first name."""
     c = F.col(csv_columns) if isinstance(csv_columns, str) else csv_columns
@@ -84,8 +92,8 @@ def parse_decks(deck_sources: DataFrame) -> DataFrame:
     Besides the public columns it carries what later jobs need: the cleaned
     CSV header, templates, CSS, tool keys and the speech targets.
     """
-    v = F.try_parse_json("config_json")
-    keys = F.json_object_keys("config_json")
+    keys = F.array_distinct(F.json_object_keys("config_json"))
+    v = F.coalesce(F.try_parse_json("config_json"), F.when(keys.isNotNull(), _last_values("config_json")))
     src = deck_sources.select(
         "dataset", "config_json", "csv_columns", v.alias("_v"), keys.alias("_keys")
     )

@@ -18,6 +18,7 @@ from cardmill.operators import archives as A, bundles as B, decks as D, enrich a
 from cardmill.operators import media as M, notes as N, quality as Q, speech as S
 from cardmill.operators import translation as TR, updates as U, verbs as V
 from cardmill.session import materialize
+from cardmill.sources.notes_csv import read_notes_csv
 from cardmill.sources.tables import Corpus, read_table
 
 
@@ -126,6 +127,24 @@ def export_csv_job(spark: SparkSession, root: str, out: str, notes: str | None =
     return path
 
 
+def import_csv_job(spark: SparkSession, folder: str, out: str, configs: str | None = None) -> dict[str, str]:
+    """Read the CSV file of every dataset below ``folder`` into decks and notes that other jobs read.
+
+    ``configs`` names a corpus folder whose datasets lend their configs; those without a CSV file
+    stay in the deck table, with no header. Give ``out`` to the other jobs as ``notes``.
+    """
+    _check_out(folder, out)
+    headers, rows = read_notes_csv(spark, folder)
+    if configs:
+        sources = Corpus(spark, configs)["deck_sources"].select("dataset", "config_json").join(headers, "dataset", "full")
+    else:
+        sources = headers.select("dataset", F.lit(None).cast("string").alias("config_json"), "csv_columns")
+    return {
+        "deck_sources": _write(sources, out, "deck_sources.parquet"),
+        "note_rows": _write(rows.repartitionByRange("dataset", "row_idx"), out, "note_rows.parquet"),
+    }
+
+
 def speech_job(spark: SparkSession, root: str, out: str,
                synth: Callable[[str, str, str | None], bytes] | None = None,
                limit: int | None = None, partitions: int | None = None, notes: str | None = None) -> dict[str, str]:
@@ -195,22 +214,29 @@ def verbs_job(spark: SparkSession, root: str, out: str, word_field: str = V.WORD
 
 def archives_job(spark: SparkSession, root: str, out: str, tools_repo: str | None = None,
                  tools_version: str | None = None) -> dict[str, str]:
-    """Unpack every archive: cells, note and card metadata, config, media names, summary."""
+    """Unpack every archive into a dataset of its own and audit it.
+
+    ``out`` then holds ``deck_sources``, ``note_rows`` and ``media_files`` like a corpus folder, so other
+    jobs run on it. Media names that would leave the media folder are kept out and listed.
+    """
     _check_out(root, out)
     c = Corpus(spark, root)
     col, notes, cards = c["archive_collections"], c["archive_notes"], c["archive_cards"]
-    extracted = A.archive_media_extract(col)
-    unsafe = A.unsafe_media_names(extracted)
-    return {
-        "cells": _write(A.ingest_archives(col, notes), out, "archive_cells"),
+    unpacked = A.archives_as_datasets(col, notes, tools_repo, tools_version)
+    paths = {"rejected_media": _write(A.unsafe_media_names(col), out, "archive_media_rejected")}
+    rejected = spark.read.parquet(paths["rejected_media"]).select(F.col("archive").alias("dataset"), "filename")
+    unpacked["media_files"] = unpacked["media_files"].join(rejected, ["dataset", "filename"], "left_anti")
+    paths |= {name: _write(df, out, f"{name}.parquet") for name, df in unpacked.items()}
+    again = Corpus(spark, out)
+    decks = D.parse_decks(again["deck_sources"])
+    audit = Q.audit(decks, again["note_rows"], again["media_files"])
+    paths["findings"] = _write(audit["findings"], out, "findings")
+    verdicts = Q.validate_decks(decks, spark.read.parquet(paths["findings"]))
+    return paths | {
+        "verdicts": _write(Q.audit_archives(decks, again["note_rows"], verdicts), out, "archive_verdicts"),
         "errors": _write(A.archive_errors(col), out, "archive_errors"),
         "note_meta": _write(A.note_meta(col, notes), out, "note_meta"),
         "card_meta": _write(A.card_meta(col, cards), out, "card_meta"),
-        "configs": _write(A.config_json(A.deck_config_derive(col, tools_repo, tools_version)), out,
-                          "archive_configs"),
-        "media": _write(extracted.join(unsafe.select("archive", "filename"), ["archive", "filename"],
-                                       "left_anti"), out, "archive_media"),
-        "rejected_media": _write(unsafe, out, "archive_media_rejected"),
         "summary": _write(A.ingest_summary(col, notes, cards), out, "ingest_summary"),
     }
 

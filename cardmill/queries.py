@@ -389,6 +389,14 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     return A.ingest_archives(c["archive_collections"], c["archive_notes"])
 
 
+def audit_archives(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus(spark, root)
+    unpacked = A.archives_as_datasets(c["archive_collections"], c["archive_notes"])
+    decks = D.parse_decks(unpacked["deck_sources"])
+    verdicts = Q.audit(decks, unpacked["note_rows"], unpacked["media_files"])["verdicts"]
+    return Q.audit_archives(decks, unpacked["note_rows"], verdicts)
+
+
 def merge_archive_exports(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     return A.merge_archive_exports(c["archive_collections"], c["archive_notes"])
