@@ -31,8 +31,12 @@ REQUIRED_KEYS = ["deck_name", "deck_id", "notetype_id", "tools_repo", "tools_ver
 DEFAULT_ENGINE = "edge-tts"
 DEFAULT_LANGUAGE = "de"
 KNOWN_ENGINES = ["edge-tts", "gtts"]
-# Number of card templates when none are inline (forward and reverse).
-DEFAULT_TEMPLATE_COUNT = 2
+# Card templates and styling of decks that have none: each word asks for the other.
+DEFAULT_TEMPLATES = [
+    ("Foreign to native", "<p>{{fo_word}}</p>", "<p>{{na_word}}</p>"),
+    ("Native to foreign", "<p>{{na_word}}</p>", "<p>{{fo_word}}</p>"),
+]
+DEFAULT_CSS = ".card { font-size: 22px; text-align: center; }"
 # Dialogue markers when a target's dialogue block names none.
 DEFAULT_FEMALE_MARKER = "●"
 DEFAULT_MALE_MARKER = "■"
@@ -118,7 +122,7 @@ def parse_decks(deck_sources: DataFrame) -> DataFrame:
         "fields": fields,
         "n_templates": F.when(
             has_templates & F.size(templates).isNotNull(), F.size(templates)
-        ).otherwise(F.lit(DEFAULT_TEMPLATE_COUNT)),
+        ).otherwise(F.lit(len(DEFAULT_TEMPLATES))),
         "engine": F.coalesce(_json_string(vv, "$.tts.engine"), F.lit(DEFAULT_ENGINE)),
         "language": F.when(language_node.isNull(), F.lit(DEFAULT_LANGUAGE)).otherwise(
             _json_string(vv, "$.tts.language")
@@ -133,6 +137,8 @@ def parse_decks(deck_sources: DataFrame) -> DataFrame:
         "engine_given": _has_key(vv, "$.tts.engine"),
         "templates": templates,
         "css": _json_string(vv, "$.css"),
+        "css_path": _json_string(vv, "$.template_files.css"),
+        "templates_path": _json_string(vv, "$.template_files.templates"),
         "tools_repo": _json_string(vv, "$.tools_repo"),
         "tools_version": _json_string(vv, "$.tools_version"),
     }

@@ -20,6 +20,7 @@ from cardmill.operators import translation as TR, updates as U, verbs as V
 from cardmill.session import materialize
 from cardmill.sources.notes_csv import read_notes_csv
 from cardmill.sources.tables import Corpus, read_table
+from cardmill.sources.versions import read_latest, write_version
 
 
 def _target(out: str, name: str) -> str:
@@ -93,22 +94,30 @@ def validate_job(spark: SparkSession, root: str, out: str, prune: bool = False,
 
 
 def bundle_job(spark: SparkSession, root: str, out: str,
-               notetype_name: str = D.DEFAULT_NOTETYPE_NAME, notes: str | None = None) -> dict[str, str]:
-    """Write each deck's note type, ordered note records, media manifest and statistics."""
+               notetype_name: str = D.DEFAULT_NOTETYPE_NAME, notes: str | None = None,
+               files: DataFrame | None = None) -> dict[str, str]:
+    """Write each deck's note type, ordered note records, media manifest and statistics.
+
+    ``files`` holds the template and style files that configs name: ``dataset, path, content``.
+    """
     _check_out(root, out)
     c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
     refs = materialize(M.media_refs(decks, c["note_rows"]))
     manifest = M.media_manifest(refs, c["media_files"])
+    types = materialize(B.resolve_note_types(decks, files, notetype_name))
+    # cards are counted with the templates that the note type has
+    counted = decks.drop("n_templates").join(types.select("dataset", "n_templates"), "dataset", "left")
     records = N.note_records(decks, c["note_rows"]).repartitionByRange("dataset", "row_idx") \
         .sortWithinPartitions("dataset", "row_idx")
     return {
-        "note_types": _write(B.note_types(decks, notetype_name), out, "note_types"),
+        "note_types": _write(B.note_types(types), out, "note_types"),
+        "broken_templates": _write(B.broken_templates(types), out, "broken_templates"),
         "note_records": _write(records, out, "note_records", by_dataset=True),
         "media_manifest": _write(manifest, out, "media_manifest", by_dataset=True),
         "tag_counts": _write(N.tag_counts(decks, c["note_rows"]), out, "tag_counts"),
         "audio_coverage": _write(N.audio_coverage(decks, c["note_rows"]), out, "audio_coverage"),
-        "summary": _write(B.build_summary(decks, c["note_rows"], manifest, c["media_files"]),
+        "summary": _write(B.build_summary(counted, c["note_rows"], manifest, c["media_files"]),
                           out, "bundle_summary"),
     }
 
@@ -147,8 +156,12 @@ def import_csv_job(spark: SparkSession, folder: str, out: str, configs: str | No
 
 def speech_job(spark: SparkSession, root: str, out: str,
                synth: Callable[[str, str, str | None], bytes] | None = None,
-               limit: int | None = None, partitions: int | None = None, notes: str | None = None) -> dict[str, str]:
-    """Plan speech, write updated audio cells, counts and refusals; synthesise if asked."""
+               limit: int | None = None, partitions: int | None = None, notes: str | None = None,
+               per_second: int | None = None) -> dict[str, str]:
+    """Plan speech, write updated audio cells, counts and refusals; synthesise if asked.
+
+    With ``synth``, ``media_files`` in ``out`` is the media store with the new files in it.
+    """
     _check_out(root, out)
     c = _corpus(spark, root, notes)
     decks = D.parse_decks(c["deck_sources"])
@@ -164,10 +177,12 @@ def speech_job(spark: SparkSession, root: str, out: str,
     paths["pending"] = _write(pending, out, "speech_pending")
     if synth is not None:
         files = E.enrich_speech(plan, S.dialogue_split(plan), spark.read.parquet(paths["pending"]),
-                                decks, synth, partitions)
+                                decks, synth, partitions, per_second=per_second)
         paths["audio"] = _write(files, out, "audio_files", by_dataset=True)
         made = E.media_rows(spark.read.parquet(paths["audio"]))
         paths["media_added"] = _write(made, out, "media_added")
+        kept = c["media_files"].join(made, ["dataset", "filename"], "left_anti")
+        paths["media_files"] = _write(kept.unionByName(made), out, "media_files.parquet")
     return paths
 
 
@@ -253,6 +268,41 @@ def store_answers_job(spark: SparkSession, root: str, out: str) -> dict[str, str
     }
 
 
+def fetch_conjugations_job(spark: SparkSession, root: str, store: str, fetch: Callable[[str], object],
+                           per_second: int, partitions: int | None = None, notes: str | None = None) -> DataFrame:
+    """Look up the verbs that have no successful answer yet and merge the answers into ``store``.
+
+    The first run takes over the corpus' answer log. ``store`` gets a new version or stays as it is.
+    Returns every attempt that was made.
+    """
+    c = _corpus(spark, root, notes)
+    stored = read_latest(spark, store)
+    if stored is None:
+        stored = write_version(V.store_conjugations(c["conjugation_answers"]), store)
+    verbs = V.verb_candidates(D.parse_decks(c["deck_sources"]), c["note_rows"])
+    sent = E.paced_requests(V.conjugation_request_plan(verbs, stored, stored), "infinitive", fetch, per_second, partitions=partitions)
+    write_version(V.merge_conjugations(stored, E.conjugation_log(sent)), store)
+    return sent
+
+
+def fetch_translations_job(spark: SparkSession, root: str, store: str, translate: Callable[[str, str, str], str | None],
+                           per_second: int, partitions: int | None = None, notes: str | None = None) -> DataFrame:
+    """Translate the units that have no successful answer yet and merge the answers into ``store``.
+
+    The first run takes over the corpus' stored translations and its log. ``store`` gets a new
+    version or stays as it is. Returns the new answers.
+    """
+    c = _corpus(spark, root, notes)
+    stored = read_latest(spark, store)
+    if stored is None:
+        stored = write_version(TR.merge_stored_translations(c["stored_translations"], c["translation_answers"]), store)
+    texts = TR.translation_text(D.parse_decks(c["deck_sources"]), c["note_rows"], c["translation_mappings"], True)
+    plan = TR.translation_request_plan(TR.translation_units(texts), stored)
+    answers = materialize(E.enrich_translations(plan, translate, partitions, per_second))
+    write_version(TR.merge_stored_translations(stored, answers), store)
+    return answers
+
+
 def update_notes_job(spark: SparkSession, root: str, out: str, notes: str | None = None) -> dict[str, str]:
     """Write a snapshot of decks and notes with translations, reviews, verb forms and speech in place.
 

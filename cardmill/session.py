@@ -8,6 +8,8 @@ hold a large share of all notes).
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -53,13 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Cut the lineage of ``df`` by checkpointing it into the session's checkpoint folder.
+    """Write the rows as a table in the shared folder and return what reads it.
 
     Iterative jobs call this between rounds so that each round's plan stays
-    small and a lost executor recomputes from the last checkpoint, not from
-    the scan.
+    small and a lost executor costs no more than reading its part again. The
+    rows are computed once, which matters where a service is called for them.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    folder = f"{shared_dir(df.sparkSession).rstrip('/')}/table-{uuid4()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
