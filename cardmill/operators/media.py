@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions import sql as S
-from cardmill.operators.notes import cell, configured_columns, records
+from cardmill.operators.notes import cell, configured_columns
 
 SOUND_REF_PATTERN = r"\[sound:([^\]]+)\]"
 IMG_REF_PATTERN = r'<img src="([^"]+)"'
@@ -29,10 +29,9 @@ def store(media_files: DataFrame) -> DataFrame:
 
 def media_refs(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
     """Distinct (dataset, filename, kind) referenced from configured fields."""
-    r = records(decks, note_rows, ["fields"], where=F.col("config_ok"))
-    values = r.select(
-        "dataset", "header", "cells", F.explode(configured_columns()).alias("_c")
-    ).select("dataset", cell(F.col("_c")).alias("v"))
+    # repeated records repeat their references, which are made distinct at the end
+    cells = F.transform(configured_columns(), lambda c: cell(c))
+    values = note_rows.join(decks.where("config_ok"), "dataset").select("dataset", F.explode(cells).alias("v"))
     values = values.filter(F.col("v").contains("[sound:") | F.col("v").contains("<img src=\""))
     sound = values.select(
         "dataset",

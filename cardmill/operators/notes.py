@@ -73,6 +73,17 @@ def records(decks: DataFrame, note_rows: DataFrame, deck_columns=None,
     return distinct_records(note_rows).join(d.select(*wanted), "dataset")
 
 
+def record_values(decks: DataFrame, note_rows: DataFrame, where: Column | None = None, **values: Column) -> DataFrame:
+    """``dataset, row_idx`` and the given values of every distinct record.
+
+    Values are taken from the deck's columns and the record's cells. They are computed before
+    repeated records are removed, so only they are shuffled and not whole records.
+    """
+    d = decks if where is None else decks.filter(where)
+    taken = note_rows.join(d, "dataset").select("dataset", "row_idx", *(v.alias(k) for k, v in values.items()))
+    return taken.dropDuplicates(["dataset", "row_idx"])
+
+
 def cells(decks: DataFrame, note_rows: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """The long cell table: one row per distinct record and distinct header name.
 
@@ -105,21 +116,19 @@ def cells(decks: DataFrame, note_rows: DataFrame, fields: list[str] | None = Non
 
 def note_records(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
     """Each note as the deck exports it: configured field values in order plus a tag list."""
-    r = records(decks, note_rows, ["fields"], where=F.col("config_ok"))
     tags = strip(cell("tags"))
-    return r.select(
-        "dataset", "row_idx",
-        F.transform("fields", lambda f: cell(f["csv"])).alias("field_values"),
-        F.when(tags == "", F.array().cast("array<string>")).otherwise(F.array(tags)).alias("tags"),
+    return record_values(
+        decks, note_rows, F.col("config_ok"),
+        field_values=F.transform("fields", lambda f: cell(f["csv"])),
+        tags=F.when(tags == "", F.array().cast("array<string>")).otherwise(F.array(tags)),
     )
 
 
 def tag_counts(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
     """Notes per distinct stripped, non-blank tag string in each dataset."""
-    r = records(decks, note_rows, where=F.col("has_csv") & (F.size("header") > 0))
+    r = record_values(decks, note_rows, F.col("has_csv") & (F.size("header") > 0), tag=strip(cell("tags")))
     return (
-        r.select("dataset", strip(cell("tags")).alias("tag"))
-        .filter(F.col("tag") != "")
+        r.filter(F.col("tag") != "")
         .groupBy("dataset", "tag")
         .agg(F.count("*").alias("notes"))
     )
@@ -131,14 +140,8 @@ def configured_columns(decks_fields="fields") -> Column:
 
 def audio_coverage(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
     """Notes carrying a sound reference, for fields that hold one in the first ten notes."""
-    r = records(decks, note_rows, ["fields"], where=F.col("config_ok"))
-    per_cell = r.select(
-        "dataset", "row_idx", "header", "cells",
-        F.explode(configured_columns()).alias("field"),
-    ).select(
-        "dataset", "row_idx", "field",
-        cell(F.col("field")).contains("[sound:").alias("hit"),
-    )
+    hits = F.transform(configured_columns(), lambda c: F.struct(c.alias("field"), cell(c).contains("[sound:").alias("hit")))
+    per_cell = record_values(decks, note_rows, F.col("config_ok"), hits=hits).select("dataset", "row_idx", F.inline("hits"))
     return (
         per_cell.groupBy("dataset", "field")
         .agg(
@@ -156,8 +159,7 @@ def key_check(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
         F.col("config_ok") & F.col("has_csv") & (F.size("header") > 0) & (F.size("fields") > 0)
     )
     d = decks.filter(ready).select("dataset", F.get("fields", 0)["csv"].alias("key_field"))
-    r = records(decks, note_rows, ["fields"], where=ready)
-    keyed = r.select("dataset", cell(F.get("fields", 0)["csv"]).alias("key"))
+    keyed = record_values(decks, note_rows, ready, key=cell(F.get("fields", 0)["csv"]))
     counts = keyed.groupBy("dataset").agg(
         F.count("*").alias("records"),
         F.count_distinct("key").alias("_distinct"),
@@ -195,8 +197,7 @@ def note_limit(decks: DataFrame, note_rows: DataFrame, n: int | None) -> DataFra
     ``n`` of 0 or None means all rows; a negative ``n`` leaves out the last
     ``-n`` records of each dataset.
     """
-    r = records(decks, note_rows, where=F.col("has_csv") & (F.size("header") > 0))
-    base = r.select("dataset", "row_idx")
+    base = record_values(decks, note_rows, F.col("has_csv") & (F.size("header") > 0))
     if not n:
         return base.withColumn("in_scope", F.lit(True))
     if n > 0:

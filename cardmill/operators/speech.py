@@ -26,7 +26,7 @@ from cardmill.operators.decks import (
     DEFAULT_FEMALE_MARKER, DEFAULT_MALE_MARKER, KNOWN_ENGINES, speech_ready, speech_targets,
 )
 from cardmill.operators.media import store
-from cardmill.operators.notes import cell, note_limit, records
+from cardmill.operators.notes import cell, note_limit, record_values, records
 
 OVERRIDE_TYPE = "array<struct<k:string,v:string>>"
 PLAN_ITEM = (
@@ -48,8 +48,7 @@ def rotated_voice(voices="voices", row_idx="row_idx") -> Column:
 
 
 def voice_rotation(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
-    r = records(decks, note_rows, ["voices"], where=F.col("config_ok"))
-    return r.select("dataset", "row_idx", rotated_voice().alias("voice"))
+    return record_values(decks, note_rows, F.col("config_ok"), voice=rotated_voice())
 
 
 def audio_name(decks: DataFrame, note_rows: DataFrame) -> DataFrame:
@@ -207,7 +206,8 @@ def first_request(plan: DataFrame, media_files: DataFrame) -> DataFrame:
 def tts_counts(plan: DataFrame, media_files: DataFrame) -> DataFrame:
     """Generated, pending, skipped, empty and cleared counts per dataset and target."""
     present = store(media_files).select("dataset", "filename", F.lit(True).alias("_present"))
-    marked = plan.join(present, ["dataset", "filename"], "left")
+    marked = plan.where("filename is not null").join(present, ["dataset", "filename"], "left") \
+        .unionByName(plan.where("filename is null"), allowMissingColumns=True)
     per = marked.groupBy("dataset", "target_idx").agg(
         F.count_if(F.col("text") == "").alias("empty"),
         F.count_if((F.col("text") == "") & (T.strip("old_value") != "")).alias("cleared"),

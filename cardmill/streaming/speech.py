@@ -9,7 +9,7 @@ depend only on ``row_idx``, so arrival order does not change any value.
 
 Progress and state live in a checkpoint folder, so a restarted query resumes
 from the last committed batch without losing or double-counting records.
-The result table is rewritten from the aggregation state after every batch.
+Each batch writes the files whose requests changed; the newest row of a file counts.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ RESULT_COLUMNS = [
 
 def pending_stream(spark: SparkSession, note_stream: DataFrame, decks: DataFrame,
                    media_files: DataFrame) -> DataFrame:
-    """The streaming aggregation behind the work list (complete output mode)."""
+    """The streaming aggregation behind the work list."""
     ready = decks.filter(speech_ready(decks) & (F.col("n_targets") > 0)).select(
         "dataset", "header", "voices", "engine", "targets"
     )
@@ -72,16 +72,19 @@ def note_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
 
 def run_pending(spark: SparkSession, root: str, output: str, checkpoint: str,
                 files_per_batch: int = 1) -> None:
-    """Process all note records available now, resuming from ``checkpoint``."""
+    """Process all note records available now, resuming from ``checkpoint``.
+
+    ``output`` gets a folder for each batch. A batch that is run again replaces its own.
+    """
     notes = note_stream(spark, table_path(root, "note_rows"), files_per_batch)
     decks = parse_decks(read_table(spark, root, "deck_sources"))
     agg = pending_stream(spark, notes, decks, read_table(spark, root, "media_files"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     query = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -90,12 +93,19 @@ def run_pending(spark: SparkSession, root: str, output: str, checkpoint: str,
     query.awaitTermination()
 
 
-def streaming_speech_pending(spark: SparkSession, root: str) -> DataFrame:
+def current_pending(spark: SparkSession, output: str) -> DataFrame:
+    """The work list as of the last batch."""
+    changes = spark.read.parquet(output)
+    newest = F.max_by(F.struct(*RESULT_COLUMNS), "batch").alias("_row")
+    return changes.groupBy("dataset", "filename").agg(newest).select("_row.*")
+
+
+def streaming_speech_pending(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Run the streaming work list over ``root`` and return its current result.
 
-    State and output go under the session's ``spark.checkpoint.dir``.
+    State and output are kept in ``folder``. A later call with the same folder reads only the
+    records that arrived since. Without one, a new folder below ``spark.checkpoint.dir`` is used.
     """
-    base = f"{shared_dir(spark).rstrip('/')}/speech-pending-{uuid.uuid4().hex}"
-    output = f"{base}/result"
-    run_pending(spark, root, output, f"{base}/state")
-    return spark.read.parquet(output).select(*RESULT_COLUMNS)
+    folder = folder or f"{shared_dir(spark).rstrip('/')}/speech-pending-{uuid.uuid4().hex}"
+    run_pending(spark, root, f"{folder}/result", f"{folder}/state")
+    return current_pending(spark, f"{folder}/result")

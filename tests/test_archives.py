@@ -80,3 +80,30 @@ def test_dense_numbers_whatever_the_gaps(spark):
     df = spark.createDataFrame([(g, i) for g in "ab" for i in ids], "g string, id long").repartition(6)
     found = dense_number(df, ["g"], ["id"]).collect()
     assert sorted((r.g, r.id, r.seq) for r in found) == [(g, i, n) for g in "ab" for n, i in enumerate(ids, 1)]
+
+
+def test_parts_of_archives(spark):
+    collections, notes = tables(spark)
+    split = {(r.archive, r.id): (r["values"], r.tags) for r in A.note_field_split(collections, notes).collect()}
+    assert split[("sound", 5)] == (["two", ""], "") and split[("sound", 10**13)] == (["one", "[sound:a.mp3]"], "x")
+    assert split[("alike", 1)] == (["same", "other", "hidden"], "t") and split[("no fields", 1)] == ([], "") and ("broken", 1) not in split
+    derived = {r.archive: r for r in A.deck_config_derive(collections, "repo", "1").collect()}
+    assert set(derived) == {a[0] for a in ARCHIVES} - {"no deck", "broken"}
+    config = derived["sound"]
+    assert (config.deck_name, config.deck_id, config.notetype_id, config.notetype_name, config.css, config.tools_repo) == ("Words", 7, 9, "N", "", "repo")
+    assert [tuple(f) for f in config.fields] == [("Front Side", "front_side"), ("Back", "back")] and [tuple(t) for t in config.templates] == [("t", "{{A}}", "b")]
+    names = {tuple(r) for r in A.normalize_names(collections, D.parse_decks(spark.createDataFrame(
+        [("d", '{"deck_name": "My  Deck", "tts": {"language": "fr-CA-x"}}', None), ("e", "{}", None)], SCHEMAS["deck_sources"]))).collect()}
+    assert {("column", "word ONE", "word_one"), ("bundle", "My  Deck", "My__Deck.apkg"), ("language", "fr-CA-x", "fr")} <= names
+
+
+def test_archive_media_and_summary(spark):
+    media = {"0": "a.mp3", "1": "b.mp3", "2": "a.mp3", "3": "gone.mp3", "4": "b.mp3"}
+    row = list(archive("x", ["A", "B"], media))
+    row[-1] = ["collection.anki2", "0", "1", "2"]
+    collections = spark.createDataFrame([tuple(row), ARCHIVES[-1]], SCHEMAS["archive_collections"])
+    assert {tuple(r) for r in A.archive_media_extract(collections).collect()} == {("x", "a.mp3", "2"), ("x", "b.mp3", "1")}
+    notes = spark.createDataFrame([("x", i, "g", 1, 1, "", "f") for i in range(3)], SCHEMAS["archive_notes"])
+    cards = spark.createDataFrame([("x", i, i // 2, i % 2) for i in range(5)], SCHEMAS["archive_cards"])
+    assert {tuple(r) for r in A.ingest_summary(collections, notes, cards).collect()} == {
+        ("x", 4, 5, 2, 2, 1, 3, 5, None), ("broken", 1, None, None, None, None, None, None, "no collection")}

@@ -12,7 +12,7 @@ from cardmill import queries
 from cardmill.operators import decks as D, media as M, speech as S
 from cardmill.operators.ordering import row_block, sequence_number
 from cardmill.plans import jobs
-from cardmill.sources.tables import Corpus, SCHEMAS
+from cardmill.sources.tables import Corpus
 from cardmill.streaming import speech as stream
 
 
@@ -78,43 +78,26 @@ def test_work_list_does_not_depend_on_partitioning(spark, data_dir):
 
 
 def test_streaming_work_list_equals_batch_and_survives_restart(spark, data_dir, scratch_dir):
-    root = small(data_dir)
-    notes = spark.read.parquet(os.path.join(root, "note_rows.parquet"))
-    # Split the records into files; repeat some records in a later file.
-    parts = notes.withColumn("_p", F.abs(F.xxhash64("dataset", "row_idx")) % 4)
-    incoming = os.path.join(scratch_dir, "incoming")
-    for p in range(4):
-        chunk = parts.filter(F.col("_p") == p).drop("_p")
-        if p == 3:
-            chunk = chunk.unionByName(notes.limit(20))
-        chunk.coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch_dir, f"part{p}"))
-    os.makedirs(incoming)
-
-    def deliver(p):
-        for f in glob.glob(os.path.join(scratch_dir, f"part{p}", "*.parquet")):
-            os.link(f, os.path.join(incoming, f"p{p}-" + os.path.basename(f)))
-
-    decks = D.parse_decks(Corpus(spark, root)["deck_sources"])
-    media = Corpus(spark, root)["media_files"]
-    out, state = os.path.join(scratch_dir, "result"), os.path.join(scratch_dir, "state")
-
-    def run():
-        s = spark.readStream.schema(SCHEMAS["note_rows"]).option("maxFilesPerTrigger", 1).parquet(incoming)
-        agg = stream.pending_stream(spark, s, decks, media)
-        q = (agg.writeStream.outputMode("complete").option("checkpointLocation", state)
-             .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(out))
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    deliver(0)
-    deliver(1)
-    run()
-    deliver(2)
-    deliver(3)
-    run()
-    got = spark.read.parquet(out).select(*stream.RESULT_COLUMNS).collect()
+    root, folder = small(data_dir), f"{scratch_dir}/state"
+    corpus = f"{scratch_dir}/corpus"
+    for name in ("deck_sources", "media_files"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{corpus}/{name}.parquet")
+    notes = spark.read.parquet(f"{root}/note_rows.parquet")
+    half = F.xxhash64("dataset", "row_idx") % 2 == 0
+
+    def deliver(rows):
+        rows.repartition(2).write.mode("append").parquet(f"{corpus}/note_rows.parquet")
+
+    deliver(notes.where(half))
+    first = stream.streaming_speech_pending(spark, corpus, folder)
+    assert 0 < first.count() < queries.resume_speech(spark, root).count()
+    deliver(notes.where(~half).unionByName(notes.limit(20)))  # some records come again
+    got = stream.streaming_speech_pending(spark, corpus, folder).select(*stream.RESULT_COLUMNS).collect()
     expected = queries.resume_speech(spark, root).select(*stream.RESULT_COLUMNS).collect()
     assert sorted(got) == sorted(expected)
+    batches = len(glob.glob(f"{folder}/result/batch=*"))
+    stream.streaming_speech_pending(spark, corpus, folder)
+    assert len(glob.glob(f"{folder}/result/batch=*")) == batches  # nothing new, nothing read again
 
 
 def test_sequence_number_equals_row_number(spark):

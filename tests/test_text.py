@@ -45,15 +45,14 @@ def test_speakable_text(spark, value, expected):
 
 
 @pytest.mark.parametrize("value, expected", [
-    ("das Fenster, -", "Fenster"),
-    ("die Mutter (Schraube), -n", "Mutter (Schraube)"),
-    ("das Obst, (S.g.)", "Obst"),
-    ("sich ausruhen, ruhte aus, hat ausgeruht", "sich ausruhen"),
-    ("viel, mehr, am meisten", "viel"),
-    ("ab und zu", "ab und zu"),
-    ("Die Eltern (Pl.)", "Eltern"),
-    ("die", "die"),
-    ("der\tTisch", "Tisch"),
+    ("", ""),
+    (", nur danach", ""),
+    ("  <i>eine   rote  Ampel</i> ", "rote Ampel"),
+    ("EIN Zelt (SG.)", "Zelt"),
+    ("derselbe Weg", "derselbe Weg"),
+    ("Ein, zwei", "Ein"),
+    ("Ferien (pl) (pl)", "Ferien (pl)"),
+    ("das\u00a0Kissen(s.g.) ", "Kissen"),
 ])
 def test_base_word(spark, value, expected):
     assert one(spark, T.base_word, value) == expected
