@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmill.llm.unit_cache import UnitCache
+from cardmill.llm.unit_cache import UnitCache, texts_of
 from cardmill.llm.words import SPACES, byte_set, gather, slices, text_bytes, unit_spans
 
 BLOCK = 1024
@@ -121,7 +121,7 @@ class LibraryEncoder:
         vocabulary = self.library.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        self.cache = UnitCache(self.encode_units)
+        self.cache = UnitCache(self.encode_units, raw=True)
 
     def library_ids(self, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts, one after the other, and how many each has. The library's own
@@ -129,18 +129,22 @@ class LibraryEncoder:
         ids = [np.array(e.ids, np.int32) for k in range(0, len(texts), at_once) for e in self.library.encode_batch_fast(texts[k : k + at_once], add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.int32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_units(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and lengths of the units. Those of one space and a word are encoded in long
         rows: the library splits before each space, so a token that starts with one starts a unit."""
-        plain = np.fromiter((u[0] == " " and u.split() == [u[1:]] for u in units), bool, len(units))
+        rare = np.concatenate([[0], np.cumsum(RARE[data])])
+        follows = np.append(data, 32)[begins + 1]
+        plain = (data[begins] == 32) & (ends > begins + 1) & ~SPACES[follows] & (rare[ends] == rare[begins])
         joined, other = np.flatnonzero(plain), np.flatnonzero(~plain)
-        words = [units[i] for i in joined.tolist()]
-        flat, _ = self.library_ids(["".join(words[k : k + ROW]) for k in range(0, len(words), ROW)], 8)
+        words = gather(data, begins[joined], ends[joined] - begins[joined])
+        cuts = np.concatenate([[0], np.cumsum(ends[joined] - begins[joined])])
+        rows = np.append(cuts[:-1:ROW], cuts[-1])
+        flat, _ = self.library_ids(texts_of(words, rows[:-1], rows[1:]), 8)
         starts = np.flatnonzero(self.opens[flat])
-        if len(starts) != len(words):
+        if len(starts) != len(joined):
             raise ValueError("the tokenizer joins words across spaces")
-        single, sizes = self.library_ids([units[i] for i in other.tolist()], 4_000)
-        at, lengths = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        single, sizes = self.library_ids(texts_of(data, begins[other], ends[other]), 4_000)
+        at, lengths = np.zeros(len(begins), np.int64), np.zeros(len(begins), np.int64)
         at[joined], lengths[joined] = starts, np.diff(starts, append=len(flat))
         at[other], lengths[other] = len(flat) + np.cumsum(sizes) - sizes, sizes
         return gather(np.concatenate([flat, single]), at, lengths), lengths
@@ -217,4 +221,4 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
                     "n_tokens": pa.array(lengths), "token_ids": pa.array([raw[4 * s : 4 * e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary()),
                 })
 
-    return files.join(offsets, "part").mapInArrow(run, f"`{key}` long, start long, n_tokens long, token_ids binary")
+    return files.join(F.broadcast(offsets), "part").mapInArrow(run, f"`{key}` long, start long, n_tokens long, token_ids binary")

@@ -10,16 +10,21 @@ import pandas as pd
 from cardmill.llm.words import gather, span_hashes
 
 
+def texts_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    raw = data.tobytes()
+    return [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
 class UnitCache:
     """Maps the hash of a unit (a word, or a word with the spaces before it) to its values.
 
-    ``encode`` turns a list of distinct units into their values, one after the other,
-    and the number of values of each. The cache starts anew when it holds more than
+    ``encode`` turns distinct units into their values, one after the other, and the number of
+    values of each. It gets a list of texts, or with ``raw`` the bytes and the units' starts and ends in them. The cache starts anew when it holds more than
     ``limit`` units, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[..., tuple[np.ndarray, np.ndarray]], limit: int = 600_000, raw: bool = False):
+        self.encode, self.limit, self.raw = encode, limit, raw
         self.clear()
 
     def clear(self) -> None:
@@ -41,10 +46,8 @@ class UnitCache:
             slots = np.where(self.known[at] == keys, self.places[at], -1)
         new = np.flatnonzero(slots < 0)
         if len(new):
-            raw = data.tobytes()
-            at = first[new]
-            units = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            flat, lengths = self.encode(units)
+            begins, stops = starts[first[new]], ends[first[new]]
+            flat, lengths = self.encode(data, begins, stops) if self.raw else self.encode(texts_of(data, begins, stops))
             slots[new] = np.arange(len(new)) + len(self.starts)
             order = np.argsort(keys[new])
             spots = np.searchsorted(self.known, keys[new][order])
