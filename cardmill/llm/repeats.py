@@ -152,6 +152,8 @@ def compare(contents: DataFrame, length: int) -> DataFrame:
 
     Returns ``anchor, content, start, end``: runs of bytes of a piece that such strings cover.
     """
+    # strings for other chunks travel packed, a row for each chunk and part
+    parts = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = contents.repartitionByRange("anchor", "content").sortWithinPartitions("anchor", "content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +171,7 @@ def compare(contents: DataFrame, length: int) -> DataFrame:
         column = rows.column("piece").combine_chunks().cast(pa.large_binary())
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         data, begins, ends = np.frombuffer(column.buffers()[2], np.uint8), offsets[:-1], offsets[1:]
-        anchors = rows.column("anchor").to_numpy()
+        anchors, contents = rows.column("anchor").to_numpy(), rows.column("content").to_numpy()
         same = anchors[1:] == anchors[:-1]
         # a piece that stands alone matters if its anchor may go on in another chunk, or be in it twice
         at_end = (anchors == anchors[0]) | (anchors == anchors[-1])
@@ -185,21 +187,37 @@ def compare(contents: DataFrame, length: int) -> DataFrame:
         found = np.sort(order[hit])
         opens = np.append(True, (np.diff(found) > 1) | (np.diff(piece[found]) > 0))[: len(found)]
         closes = np.append(opens[1:], True)[: len(found)]
+        of = use[piece[found[opens]]]
+        before = np.repeat(ends - sizes, sizes)
+        runs = [anchors[of], contents[of], found[opens] - before[found[opens]], found[closes] - before[found[opens]] + length]
         # one of each string whose anchor may go on is compared with other chunks
         asks = at_end[use][piece[order]] & np.append(True, ~same)
-        starts, last = np.concatenate([found[opens], order[asks]]), np.concatenate([found[closes], order[asks]])
-        of = piece[starts]
-        own, before, runs = pa.array(use[of]), (ends - sizes)[of], opens.sum()
-        strings = np.concatenate([np.zeros(runs, np.int64), prefix[asks].view(np.int64)])
+        spots, strings = order[asks], prefix[asks]
+        of = use[piece[spots]]
+        shown = np.column_stack([strings.view(np.int64), anchors[of], contents[of], spots - before[spots], hit[asks]])
+        part = (strings % np.uint64(parts)).astype(np.int64)
+        shown, part = shown[np.argsort(part, kind="stable")], np.sort(part)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+        packed = [shown[s:e].tobytes() for s, e in zip(cuts[:-1], cuts[1:], strict=True)]
+        none = len(runs[0])
         return pa.RecordBatch.from_arrays(
-            [*(rows.column(c).combine_chunks().take(own) for c in ("anchor", "content")), pa.array(starts - before), pa.array(last - before + length), pa.array(strings, mask=np.arange(len(strings)) < runs)],
-            ["anchor", "content", "start", "end", "string"],
+            [*(pa.array(np.append(r, np.zeros(len(packed), np.int64)), mask=np.arange(none + len(packed)) >= none) for r in runs),
+             pa.array([None] * none + part[cuts[:-1]].tolist(), pa.int32()), pa.array([None] * none + packed, pa.binary())],
+            ["anchor", "content", "start", "end", "part", "strings"],
         )
 
-    found = stored(ordered.mapInArrow(run, "anchor long, content long, start long, end long, string long"), "repeated-strings")
-    asked = found.where("string is not null")
-    across = asked.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
-    return found.where("string is null").unionByName(asked.join(across, ["anchor", "string"], "left_semi")).drop("string")
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.frombuffer(b"".join(x for batch in batches for x in batch.column("strings").to_pylist()), np.int64).reshape(-1, 5)
+        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+        same = (rows[1:, :2] == rows[:-1, :2]).all(axis=1)
+        # those that are repeated within their chunk are known already
+        new = rows[(np.append(same, False) | np.append(False, same))[: len(rows)] & (rows[:, 4] == 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(new[:, 1]), pa.array(new[:, 2]), pa.array(new[:, 3]), pa.array(new[:, 3] + length)], ["anchor", "content", "start", "end"])
+
+    shape = "anchor long, content long, start long, end long"
+    found = stored(ordered.mapInArrow(run, f"{shape}, part int, strings binary"), "repeated-strings")
+    asked = found.where("part is not null").select("part", "strings").repartition(parts, "part")
+    return found.where("part is null").drop("part", "strings").unionByName(asked.mapInArrow(across, shape))
 
 
 def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
