@@ -82,6 +82,11 @@ def _last_values(config: str) -> Column:
     return F.to_variant_object(F.map_from_entries(last))
 
 
+def parse_config(config: str) -> Column:
+    """A config as a variant, null if it is no JSON. Of repeated keys the last one counts."""
+    return F.coalesce(F.try_parse_json(config), F.when(F.json_object_keys(config).isNotNull(), _last_values(config)))
+
+
 def header_names(csv_columns) -> Column:
     """CSV header with a leading byte-order mark removed from the first name."""
     c = F.col(csv_columns) if isinstance(csv_columns, str) else csv_columns
@@ -96,8 +101,8 @@ def parse_decks(deck_sources: DataFrame) -> DataFrame:
     Besides the public columns it carries what later jobs need: the cleaned
     CSV header, templates, CSS, tool keys and the speech targets.
     """
+    v = parse_config("config_json")
     keys = F.array_distinct(F.json_object_keys("config_json"))
-    v = F.coalesce(F.try_parse_json("config_json"), F.when(keys.isNotNull(), _last_values("config_json")))
     src = deck_sources.select(
         "dataset", "config_json", "csv_columns", v.alias("_v"), keys.alias("_keys")
     )

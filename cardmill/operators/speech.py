@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from cardmill.functions import sql as S
 from cardmill.functions import text as T
 from cardmill.operators.decks import (
-    DEFAULT_FEMALE_MARKER, DEFAULT_MALE_MARKER, KNOWN_ENGINES, speech_ready, speech_targets,
+    DEFAULT_FEMALE_MARKER, DEFAULT_MALE_MARKER, KNOWN_ENGINES, parse_config, speech_ready,
+    speech_targets,
 )
 from cardmill.operators.media import store
 from cardmill.operators.notes import cell, note_limit, record_values, records
@@ -243,7 +244,7 @@ def speech_errors(deck_sources: DataFrame) -> DataFrame:
         .when(t["prefix"].isNull(), "target without prefix").alias("reason")))
     first = F.get(F.filter(fault, lambda f: f["reason"].isNotNull()), 0)
     settings = F.json_object_keys(F.get_json_object("config_json", "$.tts"))
-    return deck_sources.withColumn("_v", F.try_parse_json("config_json")).where(F.size(settings) > 0).select(
+    return deck_sources.withColumn("_v", parse_config("config_json")).where(F.size(settings) > 0).select(
         "dataset", F.when(unknown, "unknown engine").otherwise(first["reason"]).alias("reason"),
         F.when(~unknown, first["target_idx"]).alias("target_idx"),
     ).where("reason is not null")

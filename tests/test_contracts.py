@@ -59,9 +59,10 @@ def test_speech_errors_name_the_first_fault(spark):
         "fine": {"tts": {"targets": [good]}}, "case": {"tts": {"engine": "GTTS"}}, "null": {"tts": {"engine": None, "targets": []}},
         "second": {"tts": {"targets": [good, {"field": "f", "prefix": "p"}, {}]}}, "silent": {"tts": {}}, "none": {"deck_name": "x"},
     }
-    rows = [(k, json.dumps(c), []) for k, c in configs.items()] + [("cut", '{"tts": {"engine": "x"', []), ("no file", None, [])]
+    rows = [(k, json.dumps(c), []) for k, c in configs.items()] + [("cut", '{"tts": {"engine": "x"', []), ("no file", None, []),
+        ("twice", '{"deck_id": 1, "deck_id": 2, "tts": {"engine": "x"}}', [])]
     found = {tuple(r) for r in speech.speech_errors(spark.createDataFrame(rows, SOURCES)).collect()}
-    assert found == {("case", "unknown engine", None), ("null", "unknown engine", None), ("second", "target without source", 1)}
+    assert found == {("case", "unknown engine", None), ("twice", "unknown engine", None), ("null", "unknown engine", None), ("second", "target without source", 1)}
 
 
 def test_unsafe_media_names(spark):
