@@ -67,13 +67,17 @@ def copies(texts: DataFrame) -> DataFrame:
     leads = rows.select("text_key", "times", F.explode(F.slice("sketch", 1, LEADS)).alias("lead"))
     some = [F.min(F.struct(F.xxhash64("text_key", F.lit(i)), "text_key"))["text_key"] for i in range(HUBS)]
     hubs = leads.groupBy("lead").agg(F.array_distinct(F.array(F.max(F.struct("times", "text_key"))["text_key"], *some)).alias("hubs"), F.count("*").alias("n"))
-    pairs = leads.join(hubs.where("n > 1"), "lead").select("text_key", F.explode("hubs").alias("hub")).where("text_key != hub").distinct()
+    pairs = leads.join(hubs.where("n > 1"), "lead").select("text_key", F.explode("hubs").alias("hub")).where("text_key != hub")
+    pairs = pairs.select(F.greatest("text_key", "hub").alias("text_key"), F.least("text_key", "hub").alias("hub")).distinct()
     pairs = pairs.join(texts, "text_key").join(texts.toDF("hub", "other"), "hub")
     # both sketches are complete up to the smaller of their ends
     ends = [F.when(F.size(c) == SKETCH, F.element_at(c, -1)) for c in ("sketch", "other")]
     end = F.least(*ends)
-    shared, either = (F.size(F.filter(c, lambda h: end.isNull() | (h <= end))) for c in (F.array_intersect("sketch", "other"), F.array_union("sketch", "other")))
-    return components(pairs.where(shared >= F.when(end.isNull(), SIMILAR).otherwise(SIMILAR - ERROR) * either).select(F.col("text_key").alias("a"), F.col("hub").alias("b"))).toDF("text_key", "group")
+    upto = [F.when(end.isNull(), F.size(c)).otherwise(F.size(F.filter(c, lambda h: h <= end))) for c in ("sketch", "other")]
+    shared = F.array_intersect("sketch", "other")
+    pairs = pairs.select("text_key", "hub", end.alias("end"), (upto[0] + upto[1]).alias("both"), F.when(end.isNull(), F.size(shared)).otherwise(F.size(F.filter(shared, lambda h: h <= end))).alias("shared"))
+    least = F.when(F.col("end").isNull(), SIMILAR).otherwise(SIMILAR - ERROR) * (F.col("both") - F.col("shared"))
+    return components(pairs.where(F.col("shared") >= least).select(F.col("text_key").alias("a"), F.col("hub").alias("b"))).toDF("text_key", "group")
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int = 4, variable_from: int = 16) -> DataFrame:
@@ -88,15 +92,18 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int =
     docs = docs.drop("dropped_lines")
     words = F.transform(F.split("text", "\n"), words_of)
     keys = F.transform("words", lambda w: F.when(F.size(w) >= least_words, template_keys(w, variable_from)))
-    parsed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"), sketch(F.col("text")).alias("sketch"))
-    parsed = stored(parsed.select("doc_id", "text_key", keys.alias("keys"), "sketch"), "line-templates")
+    parsed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"))
+    parsed = stored(parsed.select("doc_id", "text_key", keys.alias("keys")), "line-templates")
     lines = parsed.select("doc_id", "text_key", F.posexplode("keys").alias("line", "keys")).where("keys is not null")
     fits = lines.select("doc_id", "text_key", "line", F.explode("keys").alias("key"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key"))
     # a text at a time, so that a frequent template never meets in one task
-    found = fits.groupBy("key", "text_key").agg(first.alias("first"), F.collect_set("line").alias("lines"))
-    often = found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("key")
-    found = stored(found.join(often, "key").join(copies(parsed.select("text_key", "sketch")), "text_key", "left").withColumn("group", F.coalesce("group", "text_key")), "recurring-lines")
+    often = fits.select("key", "text_key").distinct().groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key"))
+    found = stored(fits.join(often, "key").groupBy("key", "text_key").agg(first.alias("first"), F.collect_set("line").alias("lines")), "recurring-lines")
+    # only texts with such lines need to be told apart
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(found.select("text_key").distinct(), "text_key", "left_semi")
+    groups = copies(stored(texts.select("text_key", sketch(F.col("text")).alias("sketch")), "line-sketches"))
+    found = stored(found.join(groups, "text_key", "left").withColumn("group", F.coalesce("group", "text_key")), "grouped-lines")
     groups = found.groupBy("key", "group").agg(F.min("first").alias("first"))
     recurring = groups.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("first", "group")).alias("keeper")).where(F.col("n") >= documents)
     drops = found.join(recurring.select("key", F.col("keeper.group").alias("keeper")), "key").where("group != keeper")
