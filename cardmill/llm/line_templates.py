@@ -40,9 +40,10 @@ def template_keys(words: Column, variable_from: int) -> Column:
     lines of fewer than ``variable_from`` words the line itself."""
     size = F.size(words)
     step = F.ceil((size - LEAD) / STRETCHES).cast("int")
-    parts = [F.slice(words, F.lit(1 + LEAD) + step * i, step) for i in range(STRETCHES)]
-    open_keys = [F.xxhash64(F.lit(i), size, F.slice(words, 1, LEAD), *(p for k, p in enumerate(parts) if k != i)) for i in range(STRETCHES)]
-    return F.when(size < variable_from, F.array(F.xxhash64(size, words))).otherwise(F.array(*open_keys))
+    # each stretch is hashed once; as a lambda's argument the hashes are shared by all keys
+    parts = F.array(F.xxhash64(size, F.slice(words, 1, LEAD)), *(F.xxhash64(F.slice(words, F.lit(1 + LEAD) + step * i, step)) for i in range(STRETCHES)))
+    open_keys = F.transform(F.array(parts), lambda p: F.array(*(F.xxhash64(F.lit(i), *(p[k] for k in range(STRETCHES + 1) if k != i + 1)) for i in range(STRETCHES))))[0]
+    return F.when(size < variable_from, F.array(F.xxhash64(size, words))).otherwise(open_keys)
 
 
 def sketch(text: Column) -> Column:
@@ -96,9 +97,10 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int =
     parsed = stored(parsed.select("doc_id", "text_key", keys.alias("keys")), "line-templates")
     lines = parsed.select("doc_id", "text_key", F.posexplode("keys").alias("line", "keys")).where("keys is not null")
     fits = lines.select("doc_id", "text_key", "line", F.explode("keys").alias("key"))
-    # a text at a time, so that a frequent template never meets in one task
-    often = fits.select("key", "text_key").distinct().groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("key")
+    # what recurs within a text or its exact copies alone falls out below, where groups of texts are counted
+    often = fits.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key"))
+    # a text at a time, so that a frequent template never meets in one task
     found = stored(fits.join(often, "key").groupBy("key", "text_key").agg(first.alias("first"), F.collect_set("line").alias("lines")), "recurring-lines")
     # only texts with such lines need to be told apart
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(found.select("text_key").distinct(), "text_key", "left_semi")
