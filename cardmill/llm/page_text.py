@@ -10,8 +10,10 @@ are labelled apart, as a page's text may stand beside articles that only announc
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,15 +42,22 @@ BLOCKS = frozenset(
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text; ``header`` and ``footer`` may do so inside an article.
-ASIDE = frozenset("aside button canvas datalist dialog footer form head header iframe menu nav noscript object select svg template title".split())
+ASIDE = frozenset("aside button canvas datalist dialog footer head header iframe menu nav noscript object select svg template title".split())
 #: Words in class, id and role names that mark such parts.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor\w*"
+    r"|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|replies|respond|share|sharing|sidebar|sponsor\w*"
     r"|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|\b(hidden)\b(?!\s*=\s*["']?until)""", re.IGNORECASE)
+#: Words that do so only alone or beside words for a part's form: "related posts", but not "related work".
+LOOSE_NAMES = re.compile(
+    r"[\s_-]*(?:(?:related|social)(?:$|[\s_-]+)|(?:area|articles?|bar|block|box|buttons?|clearfix|col|container|content|follow|icons?|inner|items?|links?|list|media"
+    r"|more|news|pages?|panel|posts?|row|section|stories|topics|widgets?|wrap|wrapper)(?:$|[\s_-]+))+",
+    re.IGNORECASE,
+)
+ATTRIBUTE = re.compile(r"""\b(class|id|role|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|\b(hidden)\b(?!\s*=\s*["']?until)""", re.IGNORECASE)
+HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 #: A comment, an element whose content is no markup, a tag, or text. Unfinished ones reach to the end.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|xmp)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"""
@@ -64,6 +73,7 @@ class Rules(NamedTuple):
     long: int = 140  #: characters from which a block is running text in any language
     link_density: float = 0.4  #: share of linked characters from which a block is a menu
     stop_words: float = 0.2  #: share of stop words from which a shorter block is running text
+    menu: int = 3  #: list items in a row, all of them links, from which they are a menu
 
 
 class Block(NamedTuple):
@@ -71,6 +81,8 @@ class Block(NamedTuple):
     linked: int  # characters inside links
     aside: bool
     article: bool
+    form: bool
+    item: bool  # in a list
 
 
 class Open(NamedTuple):
@@ -80,12 +92,24 @@ class Open(NamedTuple):
     aside: bool
     article: bool
     link: bool
+    form: bool
+    item: bool
+
+
+def set_apart(name: str, value: str) -> bool:
+    """Whether an attribute marks a part as no main text."""
+    if name.lower() == "style":
+        return bool(HIDDEN.search(value))
+    return bool(ASIDE_NAMES.search(value) or re.search("related|social", value, re.IGNORECASE) and LOOSE_NAMES.fullmatch(value))
 
 
 def blocks(html: str) -> list[Block]:
     """Blocks with text, in page order."""
     out: list[Block] = []
-    stack = [Open("", False, False, False)]
+    stack = [Open("", False, False, False, False, False)]
+    # how often each element is open, and where block-level ones stand, so that no tag searches the whole stack
+    opened: Counter[str] = Counter()
+    levels: list[int] = []
     parts: list[tuple[str, bool]] = []
     where = stack[0]
 
@@ -93,9 +117,19 @@ def blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(p for p, _ in parts)).split())
             if text:
-                out.append(Block(text, sum(len(p) for p, link in parts if link), where.aside, where.article))
+                out.append(Block(text, sum(len(p) for p, link in parts if link), where.aside, where.article, where.form, where.item))
             parts.clear()
 
+    def close(tags: set[str]) -> None:
+        """Leave the innermost open element with one of these names, and all inside it."""
+        while True:
+            tag = stack.pop().tag
+            opened[tag] -= 1
+            if tag in BLOCKS:
+                levels.pop()
+            if tag in tags:
+                return
+
     for token in TOKEN.finditer(html):
         if token["text"]:
             if not parts:
@@ -111,21 +145,23 @@ def blocks(html: str) -> list[Block]:
         if tag in BLOCKS:
             finish()
         if token["end"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if at:
-                del stack[at:]
+            if opened[tag]:
+                close({tag})
             continue
-        if tag in BLOCKS:  # a paragraph ends where another block starts, and so do items and cells at the next one
-            closes = {"p", tag} if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else {"p"}
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in closes or stack[i].tag in BLOCKS), 0)
-            if at and stack[at].tag in closes:
-                del stack[at:]
+        if tag in BLOCKS and levels:  # a paragraph ends where another block starts, and so do items and cells at the next one
+            closes = {"p", tag} if tag in ("li", "dt", "dd", "tr", "td", "th") else {"p"}
+            if stack[levels[-1]].tag in closes:
+                close(closes)
         if tag in VOID:
             continue
         above, names = stack[-1], ATTRIBUTE.findall(token["rest"]) if token["rest"] else ()
-        named = tag not in ("html", "body") and any(n[4] or ASIDE_NAMES.search(n[1] or n[2] or n[3]) for n in names)
+        named = tag not in ("html", "body") and any(n[4] or set_apart(n[0], n[1] or n[2] or n[3]) for n in names)
         aside = named or tag in ASIDE and not (above.article and tag == "header") or above.aside and tag != "main"
-        stack.append(Open(tag, aside, above.article or tag in ("article", "main") and not aside, above.link or tag == "a"))
+        main = tag in ("article", "main") and not aside
+        opened[tag] += 1
+        if tag in BLOCKS:
+            levels.append(len(stack))
+        stack.append(Open(tag, aside, above.article or main, above.link or tag == "a", tag == "form" or above.form and not main, tag == "li" or above.item and tag not in BLOCKS))
     finish()
     return out
 
@@ -145,9 +181,27 @@ def judge(block: Block, rules: Rules) -> bool | None:
 
 
 def main_text(html: str, rules: Rules = Rules()) -> str:
-    """Main text of a page, its blocks joined by line ends."""
+    """Main text of a page, its blocks joined by line ends. Forms hold some only if
+    nothing else does and they hold running text, as on pages wrapped in one form."""
     found = blocks(html)
-    labels = [judge(b, rules) for b in found]
+    text = chosen([b for b in found if not b.form], rules)
+    return text if text or not any(b.form and judge(b, rules) for b in found) else chosen(found, rules)
+
+
+def menus(found: list[Block], rules: Rules) -> set[int]:
+    """Places of list items in a row that are nothing but links."""
+    out: set[int] = set()
+    for menu, run in groupby(range(len(found)), lambda i: found[i].item and found[i].linked >= 0.9 * len(found[i].text)):
+        places = list(run)
+        if menu and len(places) >= rules.menu:
+            out.update(places)
+    return out
+
+
+def chosen(found: list[Block], rules: Rules) -> str:
+    """Both passes over the blocks, and the text of those that are main text."""
+    links = menus(found, rules)
+    labels = [False if i in links else judge(b, rules) for i, b in enumerate(found)]
     outside = [i for i, b in enumerate(found) if not b.article]
     if not any(labels[i] for i in outside):  # short blocks are the text if they hold more than the articles
         unsaid = [i for i in outside if labels[i] is None]

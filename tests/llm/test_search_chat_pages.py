@@ -75,3 +75,29 @@ def test_text_beside_articles_stays():
     long = "It was the end of the day and they all went to the place that they had seen in the morning."
     html = f"<div><p>{long}</p><p>Yes.</p><p>{long}</p></div><article><h2>More</h2></article>"
     assert page_text.main_text(html) == f"{long}\nYes.\n{long}\nMore"
+
+
+LONG = "It was the end of the day and they all went to the place that they had seen in the morning."
+
+
+def test_pages_inside_a_form_keep_their_text():
+    assert page_text.main_text(f"<body><form><nav>Menu</nav><div><p>{LONG}</p></div></form>") == LONG
+    assert page_text.main_text(f"<form><article><p>{LONG}</p><form><p>{LONG} Sign up.</p></form></article></form>") == LONG
+    assert page_text.main_text("<form><label>Name</label><button>Send</button></form>") == ""
+
+
+def test_names_that_only_contain_a_listed_word_keep_their_text():
+    page = "<article><p>{0}</p><section class='{1}'><p>{0} Really.</p></section></article>"
+    for name, kept in (("related work", True), ("social-history", True), ("related", False), ("related-posts", False), ("social links", False), ("sidebar", False)):
+        assert page_text.main_text(page.format(LONG, name)) == (f"{LONG}\n{LONG} Really." if kept else LONG), name
+
+
+def test_menus_and_hidden_text_in_articles_go():
+    items = "".join(f"<li><a href=/{i}>Part {i}</a></li>" for i in range(3))
+    hidden = "<p style='color: red; display:none'>Unseen.</p><p hidden>Nor this.</p>"
+    assert page_text.main_text(f"<article><ul>{items}</ul><p>{LONG}</p>{hidden}<ul><li><a href=x>One</a> of two</li></ul></article>") == f"{LONG}\nOne of two"
+
+
+def test_unmatched_tags_are_searched_for_once():
+    # a megabyte of made-up broken markup; a search of all open tags at each tag would take many minutes
+    assert page_text.main_text("<b><i></u><div><p>" * 60000 + LONG) == LONG
