@@ -49,21 +49,31 @@ def template_keys(words: Column, variable_from: int) -> Column:
 def sketch(text: Column) -> Column:
     """The smallest distinct hashes of a text's word shingles, in order."""
 
-    def smallest(words: Column) -> Column:
+    def shingles(words: Column) -> Column:
         hashes = F.transform(words, lambda w, i: F.hash(w, *(F.get(words, i + k) for k in range(1, SHINGLE))))
-        return F.slice(F.sort_array(F.array_distinct(F.slice(hashes, F.lit(1), F.greatest(F.lit(1), F.size(words) - SHINGLE + 1)))), 1, SKETCH)
+        return F.slice(hashes, F.lit(1), F.greatest(F.lit(1), F.size(words) - SHINGLE + 1))
+
+    def smallest(hashes: Column) -> Column:
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+
+    def low_first(hashes: Column) -> Column:
+        # nearly always enough hashes lie below this limit, which saves sorting the others
+        limit = F.least(F.lit(2.0**31 - 1), F.lit(2.0**32 * 1.6 * SKETCH) / F.size(hashes) - 2.0**31).cast("int")
+        low = F.transform(F.array(limit), lambda most: smallest(F.filter(hashes, lambda h: h <= most)))
+        return F.transform(low, lambda found: F.when(F.size(found) == SKETCH, found).otherwise(smallest(hashes)))[0]
 
     # as a lambda's argument the words are split once, not once a shingle
-    return F.transform(F.array(F.split(F.lower(F.btrim(text, F.lit(" \t\n\x0b\f\r"))), r"\s+")), smallest)[0]
+    words = F.array(F.split(F.lower(F.btrim(text, F.lit(" \t\n\x0b\f\r"))), r"\s+"))
+    return F.transform(F.transform(words, shingles), lambda hashes: F.when(F.size(hashes) <= SKETCH, smallest(hashes)).otherwise(low_first(hashes)))[0]
 
 
 def copies(texts: DataFrame) -> DataFrame:
     """Groups of near copies: ``text_key`` and ``group`` of each text that has any.
 
-    ``texts`` holds ``text_key`` and ``sketch``. Under each of its first hashes a text is compared with
+    ``texts`` holds ``text_key``, ``sketch`` and ``times``, the number of documents with the text. Under each of its first hashes a text is compared with
     the most frequent text there and a few others, so comparisons do not grow with the square of a group.
     """
-    rows = texts.where("sketch is not null").groupBy("text_key").agg(F.first("sketch").alias("sketch"), F.count("*").alias("times"))
+    rows = texts.where("sketch is not null").groupBy("text_key").agg(F.first("sketch").alias("sketch"), F.first("times").alias("times"))
     texts = rows.select("text_key", "sketch")
     leads = rows.select("text_key", "times", F.explode(F.slice("sketch", 1, LEADS)).alias("lead"))
     some = [F.min(F.struct(F.xxhash64("text_key", F.lit(i)), "text_key"))["text_key"] for i in range(HUBS)]
@@ -74,7 +84,7 @@ def copies(texts: DataFrame) -> DataFrame:
     # both sketches are complete up to the smaller of their ends
     ends = [F.when(F.size(c) == SKETCH, F.element_at(c, -1)) for c in ("sketch", "other")]
     end = F.least(*ends)
-    upto = [F.when(end.isNull(), F.size(c)).otherwise(F.size(F.filter(c, lambda h: h <= end))) for c in ("sketch", "other")]
+    upto = [F.when(end.isNull() | (F.element_at(c, -1) <= end), F.size(c)).otherwise(F.size(F.filter(c, lambda h: h <= end))) for c in ("sketch", "other")]
     shared = F.array_intersect("sketch", "other")
     pairs = pairs.select("text_key", "hub", end.alias("end"), (upto[0] + upto[1]).alias("both"), F.when(end.isNull(), F.size(shared)).otherwise(F.size(F.filter(shared, lambda h: h <= end))).alias("shared"))
     least = F.when(F.col("end").isNull(), SIMILAR).otherwise(SIMILAR - ERROR) * (F.col("both") - F.col("shared"))
@@ -101,10 +111,12 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, least_words: int =
     often = fits.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key"))
     # a text at a time, so that a frequent template never meets in one task
-    found = stored(fits.join(often, "key").groupBy("key", "text_key").agg(first.alias("first"), F.collect_set("line").alias("lines")), "recurring-lines")
-    # only texts with such lines need to be told apart
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(found.select("text_key").distinct(), "text_key", "left_semi")
-    groups = copies(stored(texts.select("text_key", sketch(F.col("text")).alias("sketch")), "line-sketches"))
+    found = stored(fits.join(often, "key").groupBy("key", "text_key").agg(first.alias("first"), F.count("*").alias("rows"), F.collect_set("line").alias("lines")), "recurring-lines")
+    # only texts with such lines need to be told apart, each in one of its documents
+    texts = found.groupBy("text_key").agg(F.min("first")["doc_id"].alias("id"), F.max(F.expr("rows div size(lines)")).alias("times"))
+    whole = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("key"), "text")
+    texts = whole.join(texts, (F.col("key") == F.col("text_key")) & F.col("doc").eqNullSafe(F.col("id"))).select("text_key", "times", "text")
+    groups = copies(stored(texts.select("text_key", "times", sketch(F.col("text")).alias("sketch")), "line-sketches"))
     found = stored(found.join(groups, "text_key", "left").withColumn("group", F.coalesce("group", "text_key")), "grouped-lines")
     groups = found.groupBy("key", "group").agg(F.min("first").alias("first"))
     recurring = groups.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("first", "group")).alias("keeper")).where(F.col("n") >= documents)
