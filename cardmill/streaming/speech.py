@@ -1,15 +1,16 @@
 """Streaming speech work list: keep the missing-audio list current as notes arrive.
 
-Note records are read as a stream.  Each record is deduplicated on
-``(dataset, row_idx)`` in the streaming state (a re-delivered record counts
-once, whatever batch it arrives in), planned exactly as the batch planner
-does (deck configs and the media store are static sides of stream-static
-joins), and the requests are aggregated per ``(dataset, filename)``.  Voices
-depend only on ``row_idx``, so arrival order does not change any value.
-
-Progress and state live in a checkpoint folder, so a restarted query resumes
-from the last committed batch without losing or double-counting records.
-Each batch writes the files whose requests changed; the newest row of a file counts.
+Note records are read as a stream.  Each batch plans its records exactly as the
+batch planner does and stores the audio files they ask for, a row for each
+record and target.  The work list is drawn from all stored requests: a record
+that was delivered again counts once, whatever batch it came in, and files that
+the media store holds are left out.  Voices depend only on ``row_idx``, so
+arrival order does not change any value.
+
+The checkpoint folder keeps which files were read, so a restarted query resumes
+from the last committed batch without losing or double-counting records.  What
+was seen lies in files and not in streaming state: a batch costs as much as its
+own records, however many came before, and no executor has to hold their keys.
 """
 
 from __future__ import annotations
@@ -20,34 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.operators.decks import parse_decks, speech_ready
-from cardmill.operators.media import store
-from cardmill.operators.speech import plan_records
+from cardmill.operators.speech import plan_records, resume_speech
 from cardmill.session import shared_dir
 from cardmill.sources.tables import SCHEMAS, read_table, table_path
 
 RESULT_COLUMNS = [
     "dataset", "filename", "text", "voice", "first_target_idx", "first_row_idx", "requests",
 ]
+REQUEST_SCHEMA = {
+    "dataset": "string", "row_idx": "bigint", "target_idx": "int", "filename": "string",
+    "text": "string", "voice": "string",
+}
 
 
-def pending_stream(spark: SparkSession, note_stream: DataFrame, decks: DataFrame,
-                   media_files: DataFrame) -> DataFrame:
-    """The streaming aggregation behind the work list."""
+def speech_requests(notes: DataFrame, decks: DataFrame) -> DataFrame:
+    """The audio file that each record asks for, for every speech target with a text."""
     ready = decks.filter(speech_ready(decks) & (F.col("n_targets") > 0)).select(
         "dataset", "header", "voices", "engine", "targets"
     )
-    unique = note_stream.dropDuplicates(["dataset", "row_idx"])
-    plan = plan_records(unique.join(ready, "dataset")).filter(F.col("filename").isNotNull())
-    present = store(media_files).select("dataset", "filename", F.lit(True).alias("_present"))
-    missing = plan.join(present, ["dataset", "filename"], "left").filter(F.col("_present").isNull())
-    first = F.min(F.struct("target_idx", "row_idx", "text", "voice"))
-    return missing.groupBy("dataset", "filename").agg(
-        first.alias("_f"), F.count("*").alias("requests")
-    ).select(
-        "dataset", "filename", F.col("_f.text").alias("text"), F.col("_f.voice").alias("voice"),
-        F.col("_f.target_idx").alias("first_target_idx"), F.col("_f.row_idx").alias("first_row_idx"),
-        "requests",
-    )
+    plan = plan_records(notes.join(ready, "dataset"))
+    return plan.filter(F.col("filename").isNotNull()).select(*REQUEST_SCHEMA)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -57,13 +50,15 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def note_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Note records as a stream over the files of ``path``.
+def note_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Note records as a stream over the files of ``path``, all waiting files in one batch by default.
 
     A folder is watched as a whole; a single file is read as the one file of
     its parent folder matching its name.
     """
-    reader = spark.readStream.schema(SCHEMAS["note_rows"]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS["note_rows"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -71,20 +66,19 @@ def note_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
 
 
 def run_pending(spark: SparkSession, root: str, output: str, checkpoint: str,
-                files_per_batch: int = 1) -> None:
-    """Process all note records available now, resuming from ``checkpoint``.
+                files_per_batch: int | None = None) -> None:
+    """Store the requests of all note records available now, resuming from ``checkpoint``.
 
     ``output`` gets a folder for each batch. A batch that is run again replaces its own.
     """
-    notes = note_stream(spark, table_path(root, "note_rows"), files_per_batch)
     decks = parse_decks(read_table(spark, root, "deck_sources"))
-    agg = pending_stream(spark, notes, decks, read_table(spark, root, "media_files"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        # planned here, as an ordinary job, so that adaptive execution splits a very large dataset
+        speech_requests(batch, decks).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     query = (
-        agg.writeStream.outputMode("update")
+        note_stream(spark, table_path(root, "note_rows"), files_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -93,19 +87,20 @@ def run_pending(spark: SparkSession, root: str, output: str, checkpoint: str,
     query.awaitTermination()
 
 
-def current_pending(spark: SparkSession, output: str) -> DataFrame:
+def current_pending(spark: SparkSession, output: str, media_files: DataFrame) -> DataFrame:
     """The work list as of the last batch."""
-    changes = spark.read.parquet(output)
-    newest = F.max_by(F.struct(*RESULT_COLUMNS), "batch").alias("_row")
-    return changes.groupBy("dataset", "filename").agg(newest).select("_row.*")
+    schema = ", ".join(f"{name} {kind}" for name, kind in REQUEST_SCHEMA.items())
+    requests = spark.read.schema(schema).parquet(output)
+    once = requests.dropDuplicates(["dataset", "row_idx", "target_idx"])
+    return resume_speech(once, media_files).select(*RESULT_COLUMNS)
 
 
 def streaming_speech_pending(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Run the streaming work list over ``root`` and return its current result.
 
-    State and output are kept in ``folder``. A later call with the same folder reads only the
+    Progress and requests are kept in ``folder``. A later call with the same folder reads only the
     records that arrived since. Without one, a new folder below ``spark.checkpoint.dir`` is used.
     """
     folder = folder or f"{shared_dir(spark).rstrip('/')}/speech-pending-{uuid.uuid4().hex}"
     run_pending(spark, root, f"{folder}/result", f"{folder}/state")
-    return current_pending(spark, f"{folder}/result")
+    return current_pending(spark, f"{folder}/result", read_table(spark, root, "media_files"))

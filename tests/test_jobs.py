@@ -100,6 +100,15 @@ def test_streaming_work_list_equals_batch_and_survives_restart(spark, data_dir,
     assert len(glob.glob(f"{folder}/result/batch=*")) == batches  # nothing new, nothing read again
 
 
+def test_streaming_work_list_reads_a_backlog_in_one_batch(spark, data_dir, scratch_dir):
+    root, folder, corpus = small(data_dir), f"{scratch_dir}/state", f"{scratch_dir}/corpus"
+    for name, files in (("deck_sources", 1), ("media_files", 1), ("note_rows", 6)):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(files).write.parquet(f"{corpus}/{name}.parquet")
+    got = stream.streaming_speech_pending(spark, corpus, folder)
+    assert sorted(got.collect()) == sorted(queries.resume_speech(spark, root).select(*stream.RESULT_COLUMNS).collect())
+    assert len(glob.glob(f"{folder}/result/batch=*")) == 1
+
+
 def test_sequence_number_equals_row_number(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7 % 5003).alias("row_idx")
