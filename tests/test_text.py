@@ -119,3 +119,10 @@ def test_verb_display(spark, word, conj, past, expected):
 def test_regular_verb(spark):
     assert one(spark, T.regular_verb, "machte auf") is False
     assert one(spark, T.regular_verb, "brachte") is True
+
+
+def test_a_text_is_cleaned_once_for_each_step(spark):
+    df = spark.createDataFrame([("der Hund, -e (sg)", True)], "c string, g boolean")
+    plan = df.select(T.translation_text(F.col("c"), F.col("g")).alias("r"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count(T.MARKUP_RE) == 2  # for the text, and again for its base word
+    assert plan.count("[sound:") == 1
