@@ -52,6 +52,15 @@ def test_every_step_writes_and_the_last_one_wins(spark):
     assert len(notes) == 5
 
 
+def test_later_steps_read_stored_headers(spark):
+    c = corpus(spark)
+    headers = updates.updated_headers(D.parse_decks(c["deck_sources"]), c["translation_mappings"])
+    found = updates.update_notes(headers, c["note_rows"], c["translation_mappings"], translation.store_translation_answers(c["translation_answers"]),
+                                 c["review_decisions"], verbs.store_conjugations(c["conjugation_answers"]))
+    parses = [d._jdf.queryExecution().analyzed().toString().count("config_json") for d in (headers, found)]
+    assert parses[0] > 0 and parses[1] == 0
+
+
 def test_other_jobs_read_the_snapshot(spark, scratch_dir):
     root, out = f"{scratch_dir}/corpus", f"{scratch_dir}/updated"
     for name, rows in corpus(spark).items():
