@@ -12,7 +12,7 @@ from cardmill import queries
 from cardmill.operators import decks as D, media as M, speech as S
 from cardmill.operators.ordering import row_block, sequence_number
 from cardmill.plans import jobs
-from cardmill.sources.tables import Corpus
+from cardmill.sources.tables import SCHEMAS, Corpus
 from cardmill.streaming import speech as stream
 
 
@@ -100,12 +100,19 @@ def test_streaming_work_list_equals_batch_and_survives_restart(spark, data_dir,
     assert len(glob.glob(f"{folder}/result/batch=*")) == batches  # nothing new, nothing read again
 
 
-def test_streaming_work_list_reads_a_backlog_in_one_batch(spark, data_dir, scratch_dir):
-    root, folder, corpus = small(data_dir), f"{scratch_dir}/state", f"{scratch_dir}/corpus"
-    for name, files in (("deck_sources", 1), ("media_files", 1), ("note_rows", 6)):
-        spark.read.parquet(f"{root}/{name}.parquet").repartition(files).write.parquet(f"{corpus}/{name}.parquet")
-    got = stream.streaming_speech_pending(spark, corpus, folder)
-    assert sorted(got.collect()) == sorted(queries.resume_speech(spark, root).select(*stream.RESULT_COLUMNS).collect())
+def test_streaming_work_list_reads_a_backlog_in_one_batch(spark, scratch_dir):
+    folder, corpus = f"{scratch_dir}/state", f"{scratch_dir}/corpus"
+
+    def deliver(name, *rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{corpus}/{name}.parquet")
+
+    config = '{"tts": {"targets": [{"field": "audio", "source": "word", "prefix": "w"}]}}'
+    deliver("deck_sources", ("d", config, ["word", "audio"]))
+    deliver("media_files")
+    for i, word in [(0, "eins"), (1, "zwei"), (2, "eins"), (2, "eins")]:
+        deliver("note_rows", ("d", i, [word, ""]))
+    got = stream.streaming_speech_pending(spark, corpus, folder).select("text", "first_row_idx", "requests")
+    assert sorted(map(tuple, got.collect())) == [("eins", 0, 2), ("zwei", 1, 1)]
     assert len(glob.glob(f"{folder}/result/batch=*")) == 1
 
 
